@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.cleaning import filter_equals
 from tallyspark.plans.covid import label_variants
 from tallyspark.session import new_run_dir
+from tallyspark.sources.files import CORRUPT, csv_scan
 from tallyspark.sources.sinks import export_counted, write_parquet
 from tallyspark.sources.sql_scripts import run_sql_scripts
 from tallyspark.sources.tables import STAFF_SCHEMA, read_table
@@ -45,9 +46,7 @@ def export_staff_csv(staff: DataFrame, folder: str) -> int:
 
 
 def read_staff_export(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.schema(STAFF_SCHEMA).option("header", "false").option("multiLine", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(folder))
+    return csv_scan(spark, folder, STAFF_SCHEMA, header=False, multi_line=True)
 
 
 def department_extract(staff: DataFrame, out_root: str, dept: str = "Finance") -> dict[str, str]:
@@ -60,6 +59,18 @@ def department_extract(staff: DataFrame, out_root: str, dept: str = "Finance") -
     return paths
 
 
+def flag_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read an unquoted comma-joined export with the three-column schema, flagging bad lines.
+
+    Quoting is switched off, so a field is exactly the text between commas.  A line is
+    malformed when it does not split into three fields or its id is not an integer; such
+    lines are kept, with ``malformed`` set and their fields left null.
+    """
+    raw = csv_scan(spark, path, STAFF_SCHEMA, header=False, keep_corrupt=True, quote="\u0000", escape="\u0000")
+    bad = F.col(CORRUPT).isNotNull()
+    return raw.select(*[F.when(~bad, F.col(c)).alias(c) for c in STAFF_COLUMNS], bad.alias("malformed"))
+
+
 # ---------------------------------------------------------------- queries over the raw tables
 
 def department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ from tallyspark.operators.cleaning import (derive_total, drop_null_keys, impute_
 from tallyspark.operators.ranking import top_n
 from tallyspark.session import new_run_dir
 from tallyspark.sources.sinks import replace_partitions, write_csv, write_parquet
-from tallyspark.sources.tables import read_ledgers
+from tallyspark.sources.files import CORRUPT, csv_scan
+from tallyspark.sources.tables import LEDGER_SCHEMA, read_ledgers
 
 K4 = ["invoice_no", "gstin", "supplier_gstin", "invoice_date"]
 K3 = K4[:3]
@@ -283,6 +284,30 @@ def supplier_id_codes(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
                       masked_id("supplier_gstin").alias("masked"))
 
 
+# ---------------------------------------------------------------- ledgers delivered as CSV
+
+CSV_OPTIONS = {"escape": '"'}
+
+
+def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load headered ledger CSV with the declared schema into Parquet; returns (lines, malformed).
+
+    Standard quoting (a quote inside a value is doubled); an empty unquoted field is null and
+    a quoted empty field is an empty string.  One scan writes every record under a
+    ``malformed`` partition, so malformed records are kept and reported, never dropped.
+    """
+    raw = csv_scan(spark, csv_path, LEDGER_SCHEMA, header=True, keep_corrupt=True, **CSV_OPTIONS)
+    flagged = raw.select(*LINE_COLUMNS, CORRUPT, F.col(CORRUPT).isNotNull().alias("malformed"))
+    write_parquet(flagged, table_path, partition_by=["malformed"])
+    stored = spark.read.parquet(table_path).withColumn("malformed", F.col("malformed").cast("boolean"))
+    return (stored.where(~F.col("malformed")).select(*LINE_COLUMNS),
+            stored.where(F.col("malformed")).select(CORRUPT))
+
+
+def write_ledger_csv(lines: DataFrame, path: str) -> str:
+    return write_csv(lines.select(*LINE_COLUMNS), path, header=True, **CSV_OPTIONS)
+
+
 # ---------------------------------------------------------------- persisted jobs
 
 def run_reconciliation(x_lines: DataFrame, y_lines: DataFrame, detail_path: str, summary_path: str,

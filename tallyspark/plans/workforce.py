@@ -332,7 +332,7 @@ def employee_daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
-_LATEST_CTE = """
+LATEST_TABLES_CTE = """
 emp AS (SELECT emp_id, name, seq FROM employees WHERE emp_id IS NOT NULL
         QUALIFY ROW_NUMBER() OVER (PARTITION BY emp_id ORDER BY seq DESC, name DESC NULLS LAST) = 1),
 tf AS (SELECT emp_id, dept, start_date, seq FROM timeframes WHERE emp_id IS NOT NULL AND start_date IS NOT NULL
@@ -347,7 +347,7 @@ hol AS (SELECT holiday_date, reason, seq FROM holidays WHERE holiday_date IS NOT
 worked AS (SELECT * FROM lv WHERE status = 'ACTIVE' AND isodow(leave_date) <= 5
            AND leave_date NOT IN (SELECT holiday_date FROM hol))"""
 
-EMPLOYEE_LOAD_SQL = "WITH" + _LATEST_CTE + "\nSELECT emp_id, name, seq FROM emp"
+EMPLOYEE_LOAD_SQL = "WITH" + LATEST_TABLES_CTE + "\nSELECT emp_id, name, seq FROM emp"
 
 EMPLOYEE_SEQ_CONFLICTS_SQL = """
 WITH top AS (SELECT emp_id, MAX(seq) AS seq FROM employees WHERE emp_id IS NOT NULL GROUP BY emp_id)
@@ -355,30 +355,30 @@ SELECT e.emp_id, e.seq, COUNT(DISTINCT COALESCE(e.name, chr(0) || 'null')) AS na
 FROM employees e JOIN top t ON e.emp_id = t.emp_id AND e.seq = t.seq
 GROUP BY e.emp_id, e.seq HAVING COUNT(DISTINCT COALESCE(e.name, chr(0) || 'null')) >= 2"""
 
-EMPLOYEE_TIMEFRAMES_SQL = "WITH" + _LATEST_CTE + "\nSELECT emp_id, dept, start_date, end_date, seq FROM periods"
+EMPLOYEE_TIMEFRAMES_SQL = "WITH" + LATEST_TABLES_CTE + "\nSELECT emp_id, dept, start_date, end_date, seq FROM periods"
 
-LEAVE_LOAD_SQL = "WITH" + _LATEST_CTE + "\nSELECT emp_id, leave_date, status, seq FROM lv"
+LEAVE_LOAD_SQL = "WITH" + LATEST_TABLES_CTE + "\nSELECT emp_id, leave_date, status, seq FROM lv"
 
-LEAVE_QUOTA_LOAD_SQL = "WITH" + _LATEST_CTE + "\nSELECT emp_id, year, quota_days, seq FROM qt"
+LEAVE_QUOTA_LOAD_SQL = "WITH" + LATEST_TABLES_CTE + "\nSELECT emp_id, year, quota_days, seq FROM qt"
 
-HOLIDAY_CALENDAR_LOAD_SQL = "WITH" + _LATEST_CTE + "\nSELECT holiday_date, reason, seq FROM hol"
+HOLIDAY_CALENDAR_LOAD_SQL = "WITH" + LATEST_TABLES_CTE + "\nSELECT holiday_date, reason, seq FROM hol"
 
-DEPARTMENT_HEADCOUNT_SQL = "WITH" + _LATEST_CTE + """
+DEPARTMENT_HEADCOUNT_SQL = "WITH" + LATEST_TABLES_CTE + """
 SELECT dept, COUNT(DISTINCT emp_id) AS headcount FROM periods
 WHERE start_date <= DATE '2024-09-01' AND (end_date IS NULL OR end_date > DATE '2024-09-01') GROUP BY dept"""
 
-EMPLOYEE_CURRENT_DEPARTMENT_SQL = "WITH" + _LATEST_CTE + """
+EMPLOYEE_CURRENT_DEPARTMENT_SQL = "WITH" + LATEST_TABLES_CTE + """
 SELECT p.emp_id, emp.name, p.dept, p.start_date FROM periods p LEFT JOIN emp USING (emp_id)
 WHERE p.start_date <= DATE '2024-09-01' AND (p.end_date IS NULL OR p.end_date > DATE '2024-09-01')"""
 
-WORKING_DAY_CALENDAR_SQL = "WITH" + _LATEST_CTE + """,
+WORKING_DAY_CALENDAR_SQL = "WITH" + LATEST_TABLES_CTE + """,
 days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d))
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        COUNT(*) FILTER (WHERE isodow(d) <= 5 AND d NOT IN (SELECT holiday_date FROM hol)) AS working_days,
        COUNT(*) FILTER (WHERE isodow(d) <= 5 AND d IN (SELECT holiday_date FROM hol)) AS holidays_on_weekdays
 FROM days GROUP BY 1, 2"""
 
-UPCOMING_LEAVE_ALERTS_SQL = "WITH" + _LATEST_CTE + """,
+UPCOMING_LEAVE_ALERTS_SQL = "WITH" + LATEST_TABLES_CTE + """,
 wd AS (SELECT COUNT(*) AS n FROM generate_series(DATE '2024-09-02', DATE '2024-12-31', INTERVAL 1 DAY) g(d)
        WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM hol)),
 up AS (SELECT emp_id, COUNT(*) AS upcoming_leave_days FROM worked
@@ -386,20 +386,20 @@ up AS (SELECT emp_id, COUNT(*) AS upcoming_leave_days FROM worked
 SELECT emp_id, upcoming_leave_days, wd.n AS working_days, upcoming_leave_days / wd.n AS share
 FROM up, wd WHERE upcoming_leave_days > 0.08 * wd.n"""
 
-LEAVE_QUOTA_ALERTS_SQL = "WITH" + _LATEST_CTE + """,
+LEAVE_QUOTA_ALERTS_SQL = "WITH" + LATEST_TABLES_CTE + """,
 used AS (SELECT emp_id, COUNT(*) AS used_days FROM worked
          WHERE leave_date >= DATE '2024-01-01' AND leave_date < DATE '2024-09-01' GROUP BY emp_id)
 SELECT u.emp_id, q.year, u.used_days, q.quota_days, u.used_days / NULLIF(q.quota_days, 0) AS used_share
 FROM used u JOIN qt q ON q.emp_id = u.emp_id AND q.year = 2024 AND q.quota_days IS NOT NULL
 WHERE u.used_days > 0.8 * q.quota_days"""
 
-LEAVE_BALANCE_REPORT_SQL = "WITH" + _LATEST_CTE + """,
+LEAVE_BALANCE_REPORT_SQL = "WITH" + LATEST_TABLES_CTE + """,
 used AS (SELECT emp_id, year(leave_date) AS year, COUNT(*) AS used_days FROM worked GROUP BY 1, 2)
 SELECT q.emp_id, q.year, q.quota_days, COALESCE(u.used_days, 0) AS used_days,
        q.quota_days - COALESCE(u.used_days, 0) AS remaining_days
 FROM qt q LEFT JOIN used u ON u.emp_id = q.emp_id AND u.year = q.year WHERE q.quota_days IS NOT NULL"""
 
-MONTHLY_LEAVE_BY_DEPARTMENT_SQL = "WITH" + _LATEST_CTE + """
+MONTHLY_LEAVE_BY_DEPARTMENT_SQL = "WITH" + LATEST_TABLES_CTE + """
 SELECT CAST(date_trunc('month', l.leave_date) AS DATE) AS leave_month, p.dept, COUNT(*) AS leave_days
 FROM lv l LEFT JOIN periods p ON p.emp_id = l.emp_id AND p.start_date <= l.leave_date
      AND (p.end_date IS NULL OR l.leave_date < p.end_date)
