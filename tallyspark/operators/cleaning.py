@@ -42,8 +42,15 @@ def null_key(keys: Iterable[str]) -> Column:
 
 
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Drop a row if any key column is null; blank strings are kept."""
-    return df.na.drop(how="any", subset=list(keys))
+    """Drop a row if any key column is null; blank strings are kept.
+
+    Written as one ``IsNotNull`` per key so the predicates reach the Parquet reader.
+    """
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return df if cond is None else df.where(cond)
 
 
 def rows_with_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
