@@ -39,7 +39,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating a local one only if none is set."""
+    """Return the session's shared checkpoint folder.
+
+    A local folder is created only for a local-mode session that names none; a cluster
+    session must name a folder every executor can reach in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
@@ -48,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tallyspark-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
