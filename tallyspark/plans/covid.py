@@ -54,6 +54,27 @@ def latest_reports(testing: DataFrame) -> DataFrame:
             .select("Date", "State", "b.TotalSamples", "b.Negative", "b.Positive", "b.source_file", "b.arrived_at"))
 
 
+def latest_case_reports(cases: DataFrame) -> DataFrame:
+    """Latest-arriving case report per (Date, State); ties go to the greatest counts (nulls lowest)."""
+    best = F.max(F.struct("arrived_at", "Confirmed", "Cured", "Deaths", "ConfirmedIndianNational",
+                          "ConfirmedForeignNational", "Time", "source_file")).alias("b")
+    return (cases.where(F.col("Date").isNotNull() & F.col("State").isNotNull())
+            .groupBy("Date", "State").agg(best)
+            .select("Date", "State", "b.ConfirmedIndianNational", "b.ConfirmedForeignNational", "b.Confirmed",
+                    "b.Cured", "b.Deaths"))
+
+
+def state_day_view(cases: DataFrame, testing: DataFrame) -> DataFrame:
+    """One row per (Date, State) reported by either feed: the latest testing and case figures.
+
+    Both sides are reduced to one row per key by partial aggregation before they meet, so
+    the full outer join is one-to-one and reuses the aggregates' partitioning.
+    """
+    t = latest_reports(testing).select("Date", "State", "TotalSamples", "Positive",
+                                       rate_percent("Positive", "TotalSamples").alias("PositiveRate"))
+    return t.join(latest_case_reports(cases), ["Date", "State"], "full_outer")
+
+
 def daily_totals(testing: DataFrame) -> DataFrame:
     both = F.col("Positive").isNotNull() & F.col("TotalSamples").isNotNull()
     pos_b = F.sum(F.when(both, F.col("Positive")))
@@ -135,6 +156,10 @@ def covid_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_reports(read_table(spark, tables_dir, "covid_testing"))
 
 
+def covid_state_day_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_day_view(read_table(spark, tables_dir, "covid_cases"), read_table(spark, tables_dir, "covid_testing"))
+
+
 def covid_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_totals(read_table(spark, tables_dir, "covid_testing"))
 
@@ -191,6 +216,21 @@ WHERE Date IS NOT NULL AND State IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY Date, State ORDER BY arrived_at DESC, Positive DESC NULLS LAST,
                            TotalSamples DESC NULLS LAST, Negative DESC NULLS LAST, source_file DESC) = 1"""
 
+STATE_DAY_VIEW_SQL = """
+WITH t AS (SELECT Date, State, TotalSamples, Positive,
+                  CAST(Positive AS DOUBLE) / CAST(NULLIF(TotalSamples, 0) AS DOUBLE) * 100 AS PositiveRate
+           FROM covid_testing WHERE Date IS NOT NULL AND State IS NOT NULL
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY Date, State ORDER BY arrived_at DESC, Positive DESC NULLS LAST,
+                                      TotalSamples DESC NULLS LAST, Negative DESC NULLS LAST, source_file DESC) = 1),
+c AS (SELECT Date, State, ConfirmedIndianNational, ConfirmedForeignNational, Confirmed, Cured, Deaths
+      FROM covid_cases WHERE Date IS NOT NULL AND State IS NOT NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY Date, State ORDER BY arrived_at DESC, Confirmed DESC NULLS LAST,
+                                 Cured DESC NULLS LAST, Deaths DESC NULLS LAST, ConfirmedIndianNational DESC NULLS LAST,
+                                 ConfirmedForeignNational DESC NULLS LAST, Time DESC NULLS LAST, source_file DESC) = 1)
+SELECT COALESCE(t.Date, c.Date) AS Date, COALESCE(t.State, c.State) AS State, t.TotalSamples, t.Positive, t.PositiveRate,
+       c.ConfirmedIndianNational, c.ConfirmedForeignNational, c.Confirmed, c.Cured, c.Deaths
+FROM t FULL OUTER JOIN c ON t.Date = c.Date AND t.State = c.State"""
+
 DAILY_TOTALS_SQL = """
 SELECT Date, COUNT(*) AS reports, CAST(SUM(TotalSamples) AS BIGINT) AS total_samples,
        CAST(SUM(Positive) AS BIGINT) AS positive,

@@ -213,6 +213,20 @@ def date_mismatches(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
             .select(*K3, F.col("amount").cast(MONEY).alias("amount"), "date_x", "date_y"))
 
 
+def tax_mismatches(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
+    """Invoices present in both ledgers with equal amounts but different tax.
+
+    The categories compare amounts only, so an invoice can count as agreeing while its
+    tax disagrees.  A null tax on one side and a value on the other counts as different.
+    """
+    x = x_inv.select(*K4, "amount", F.col("gst").alias("gst_x"))
+    y = y_inv.select(*K4, F.col("amount").alias("amount_y"), F.col("gst").alias("gst_y"))
+    both = x.join(y, K4, "inner").where((F.col("amount") == F.col("amount_y"))
+                                       & ~F.col("gst_x").eqNullSafe(F.col("gst_y")))
+    return both.select(*K4, "amount", "gst_x", "gst_y",
+                       (F.col("gst_y") - F.col("gst_x")).cast(MONEY).alias("tax_gap"))
+
+
 # ---------------------------------------------------------------- as-written classification
 
 def classify_as_written(x_inv: DataFrame, y_inv: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -434,6 +448,11 @@ def supplier_mismatch_ranking(spark: SparkSession, tables_dir: str) -> DataFrame
     return supplier_mismatches(classify_ledgers(x, y), 20)
 
 
+def reconcile_tax_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, y = read_ledgers(spark, tables_dir)
+    return tax_mismatches(consolidate_invoices(x), consolidate_invoices(y))
+
+
 def reconcile_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, y = read_ledgers(spark, tables_dir)
     return monthly_category_totals(classify_ledgers(x, y))
@@ -623,6 +642,12 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY unreconciled_amount DESC, supplier_gstin
        supplier_gstin, unreconciled_amount, mismatched_invoices
 FROM per_supplier ORDER BY rank LIMIT 20"""
 
+TAX_MISMATCHES_SQL = "WITH" + _INVOICES_CTE + """
+SELECT x.invoice_no, x.gstin, x.supplier_gstin, x.invoice_date, x.amount, x.gst AS gst_x, y.gst AS gst_y,
+       CAST(y.gst - x.gst AS DECIMAL(38,2)) AS tax_gap
+FROM x_inv x JOIN y_inv y USING (invoice_no, gstin, supplier_gstin, invoice_date)
+WHERE x.amount = y.amount AND x.gst IS DISTINCT FROM y.gst"""
+
 MONTHLY_TOTALS_SQL = "WITH" + _CLASSIFIED_CTE + """
 SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month, category, COUNT(*) AS invoice_count,
        CAST(SUM(total_amount_x) AS DECIMAL(38,2)) AS total_amount_x,

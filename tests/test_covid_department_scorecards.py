@@ -21,6 +21,7 @@ CASES = [
     (C.covid_foreign_share_fraction, C.FOREIGN_SHARE_FRACTION_SQL),
     (C.covid_latest_reports, C.LATEST_REPORTS_SQL),
     (C.covid_daily_totals, C.DAILY_TOTALS_SQL),
+    (C.covid_state_day_view, C.STATE_DAY_VIEW_SQL),
     (C.covid_late_files, C.LATE_FILES_SQL),
     (C.covid_state_name_audit, C.STATE_NAME_AUDIT_SQL),
     (DP.department_counts, DP.DEPARTMENT_COUNTS_SQL),

@@ -104,6 +104,7 @@ def test_masking_needs_no_python_worker(spark, sf01):
     (R.reconcile_monthly_totals, R.MONTHLY_TOTALS_SQL),
     (R.reconcile_tolerance_sweep, R.TOLERANCE_SWEEP_SQL),
     (R.buyer_supplier_gap_summary, R.GAP_SUMMARY_SQL),
+    (R.reconcile_tax_mismatches, R.TAX_MISMATCHES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_duckdb(spark, data_root, folder, query, sql):
