@@ -1,14 +1,14 @@
 """GST invoice reconciliation between a buyer's purchase register (X) and supplier returns (Y).
 
 Cleaning, per ledger: a null line amount becomes 10.00, lines with a null key are dropped,
-and the remaining lines are summed per invoice key K4 = (invoice_no, gstin, supplier_gstin,
+and the remaining lines are summed per invoice key (invoice_no, gstin, supplier_gstin,
 invoice_date).  Keys compare exactly; case and spaces matter.
 
 Two classifications are offered:
 
-* **exclusive** (the default): every K4 gets exactly one category - A equal amounts,
+* **exclusive** (the default): every invoice key gets exactly one category - A equal amounts,
   B a gap of at most the tolerance, C a larger gap, D only in Y, E only in X.  It is one
-  full outer join on K4; both inputs are already hash-partitioned on K4 by the
+  full outer join on the invoice key; both inputs are already hash-partitioned on it by the
   consolidating aggregate, so the join adds no shuffle of its own.
 * **as written**: five separate matches whose union can give an invoice several categories
   or none (B's band test always holds, the D/E anti-joins ignore the date), and a summary
@@ -33,9 +33,10 @@ from tallyspark.sources.sinks import replace_partitions, write_csv, write_parque
 from tallyspark.sources.files import CORRUPT, csv_scan
 from tallyspark.sources.tables import LEDGER_SCHEMA, read_ledgers
 
-K4 = ["invoice_no", "gstin", "supplier_gstin", "invoice_date"]
-K3 = K4[:3]
-LINE_COLUMNS = K4 + ["amount", "gst"]
+# An invoice is identified by its number, buyer, supplier and date; the undated key drops the date.
+INVOICE_KEY = ["invoice_no", "gstin", "supplier_gstin", "invoice_date"]
+UNDATED_KEY = INVOICE_KEY[:3]
+LINE_COLUMNS = INVOICE_KEY + ["amount", "gst"]
 MONEY = "decimal(38,2)"
 IMPUTED_AMOUNT = Decimal("10.00")
 TOLERANCE = Decimal("50.00")
@@ -48,13 +49,13 @@ SWEEP_TOLERANCES = ["0.00", "1.00", "5.00", "10.00", "50.00", "100.00", "500.00"
 # ---------------------------------------------------------------- cleaning and consolidation
 
 def consolidate_invoices(lines: DataFrame, impute: Decimal = IMPUTED_AMOUNT) -> DataFrame:
-    """One row per K4: kept line count, summed amount and tax, and total = amount + tax.
+    """One row per invoice key: kept line count, summed amount and tax, and total = amount + tax.
 
     Repeated lines add up.  The tax sum is null when every line's tax is null, and so is
     the total.
     """
-    kept = drop_null_keys(impute_constant(lines, "amount", impute), K4)
-    summed = kept.groupBy(*K4).agg(
+    kept = drop_null_keys(impute_constant(lines, "amount", impute), INVOICE_KEY)
+    summed = kept.groupBy(*INVOICE_KEY).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("amount").cast(MONEY).alias("amount"),
         F.sum("gst").cast(MONEY).alias("gst"),
@@ -70,9 +71,9 @@ def invoices_by_side(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
 
 
 def key_quarantine(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
-    """Lines rejected by cleaning because a K4 column is null, exactly as read."""
-    x = rows_with_null_keys(x_lines, K4).select(F.lit("x").alias("side"), *LINE_COLUMNS)
-    y = rows_with_null_keys(y_lines, K4).select(F.lit("y").alias("side"), *LINE_COLUMNS)
+    """Lines rejected by cleaning because an invoice-key column is null, exactly as read."""
+    x = rows_with_null_keys(x_lines, INVOICE_KEY).select(F.lit("x").alias("side"), *LINE_COLUMNS)
+    y = rows_with_null_keys(y_lines, INVOICE_KEY).select(F.lit("y").alias("side"), *LINE_COLUMNS)
     return x.unionByName(y)
 
 
@@ -96,18 +97,18 @@ def _category(tolerance: Decimal) -> F.Column:
 
 
 def match_invoices(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
-    """Full outer join of consolidated invoices on K4, with each side's amount and total."""
-    x = x_inv.select(*K4, F.col("amount").alias("amount_x"), F.col("total_amount").alias("total_amount_x"),
+    """Full outer join of consolidated invoices on the invoice key, with each side's amount and total."""
+    x = x_inv.select(*INVOICE_KEY, F.col("amount").alias("amount_x"), F.col("total_amount").alias("total_amount_x"),
                      F.lit(True).alias("_in_x"))
-    y = y_inv.select(*K4, F.col("amount").alias("amount_y"), F.col("total_amount").alias("total_amount_y"),
+    y = y_inv.select(*INVOICE_KEY, F.col("amount").alias("amount_y"), F.col("total_amount").alias("total_amount_y"),
                      F.lit(True).alias("_in_y"))
-    return x.join(y, K4, "full_outer")
+    return x.join(y, INVOICE_KEY, "full_outer")
 
 
 def classify_invoices(x_inv: DataFrame, y_inv: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Exclusive categories: one row per K4 found in either consolidated ledger."""
+    """Exclusive categories: one row per invoice key found in either consolidated ledger."""
     return match_invoices(x_inv, y_inv).select(
-        *K4, _category(tolerance).alias("category"),
+        *INVOICE_KEY, _category(tolerance).alias("category"),
         "amount_x", "amount_y", "total_amount_x", "total_amount_y")
 
 
@@ -207,10 +208,10 @@ def amount_quantiles(classified: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def date_mismatches(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
     """X and Y invoices agreeing on number, parties and amount but not on date."""
-    x = x_inv.select(*K3, "amount", F.col("invoice_date").alias("date_x"))
-    y = y_inv.select(*K3, "amount", F.col("invoice_date").alias("date_y"))
-    return (x.join(y, K3 + ["amount"], "inner").where(F.col("date_x") != F.col("date_y"))
-            .select(*K3, F.col("amount").cast(MONEY).alias("amount"), "date_x", "date_y"))
+    x = x_inv.select(*UNDATED_KEY, "amount", F.col("invoice_date").alias("date_x"))
+    y = y_inv.select(*UNDATED_KEY, "amount", F.col("invoice_date").alias("date_y"))
+    return (x.join(y, UNDATED_KEY + ["amount"], "inner").where(F.col("date_x") != F.col("date_y"))
+            .select(*UNDATED_KEY, F.col("amount").cast(MONEY).alias("amount"), "date_x", "date_y"))
 
 
 def tax_mismatches(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
@@ -219,51 +220,52 @@ def tax_mismatches(x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
     The categories compare amounts only, so an invoice can count as agreeing while its
     tax disagrees.  A null tax on one side and a value on the other counts as different.
     """
-    x = x_inv.select(*K4, "amount", F.col("gst").alias("gst_x"))
-    y = y_inv.select(*K4, F.col("amount").alias("amount_y"), F.col("gst").alias("gst_y"))
-    both = x.join(y, K4, "inner").where((F.col("amount") == F.col("amount_y"))
+    x = x_inv.select(*INVOICE_KEY, "amount", F.col("gst").alias("gst_x"))
+    y = y_inv.select(*INVOICE_KEY, F.col("amount").alias("amount_y"), F.col("gst").alias("gst_y"))
+    both = x.join(y, INVOICE_KEY, "inner").where((F.col("amount") == F.col("amount_y"))
                                        & ~F.col("gst_x").eqNullSafe(F.col("gst_y")))
-    return both.select(*K4, "amount", "gst_x", "gst_y",
+    return both.select(*INVOICE_KEY, "amount", "gst_x", "gst_y",
                        (F.col("gst_y") - F.col("gst_x")).cast(MONEY).alias("tax_gap"))
 
 
 # ---------------------------------------------------------------- as-written classification
 
 def classify_as_written(x_inv: DataFrame, y_inv: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """(K4, category) rows of the five overlapping matches.
+    """(invoice key, category) rows of the five overlapping matches.
 
-    A, B and C come from one inner join on K4 (B's band test always holds, so B is every
-    matched K4).  D and E are anti-joins on K3 and amount, ignoring the date; AQE splits a
+    A, B and C come from one inner join on the invoice key (B's band test always holds, so B is
+    every matched key).  D and E are anti-joins on the undated key and amount; AQE splits a
     skewed key of an anti-join, so a hot invoice key does not stall one task.
     """
-    x = x_inv.select(*K4, F.col("amount").alias("amount_x"))
-    y = y_inv.select(*K4, F.col("amount").alias("amount_y"))
+    x = x_inv.select(*INVOICE_KEY, F.col("amount").alias("amount_x"))
+    y = y_inv.select(*INVOICE_KEY, F.col("amount").alias("amount_y"))
     gap = F.col("amount_x") - F.col("amount_y")
     labels = F.array(F.when(F.col("amount_x") == F.col("amount_y"), F.lit("Type A")),
                      F.lit("Type B"),
                      F.when(F.abs(gap) > F.lit(tolerance), F.lit("Type C")))
-    abc = (x.join(y, K4, "inner")
-           .select(*K4, F.explode(F.filter(labels, lambda c: c.isNotNull())).alias("category")))
-    d = (y_inv.select(*K3, "amount", "invoice_date")
-         .join(x_inv.select(*K3, "amount"), K3 + ["amount"], "left_anti")
-         .select(*K4, F.lit("Type D").alias("category")))
-    e = (x_inv.select(*K3, "amount", "invoice_date")
-         .join(y_inv.select(*K3, "amount"), K3 + ["amount"], "left_anti")
-         .select(*K4, F.lit("Type E").alias("category")))
+    abc = (x.join(y, INVOICE_KEY, "inner")
+           .select(*INVOICE_KEY, F.explode(F.filter(labels, lambda c: c.isNotNull())).alias("category")))
+    d = (y_inv.select(*UNDATED_KEY, "amount", "invoice_date")
+         .join(x_inv.select(*UNDATED_KEY, "amount"), UNDATED_KEY + ["amount"], "left_anti")
+         .select(*INVOICE_KEY, F.lit("Type D").alias("category")))
+    e = (x_inv.select(*UNDATED_KEY, "amount", "invoice_date")
+         .join(y_inv.select(*UNDATED_KEY, "amount"), UNDATED_KEY + ["amount"], "left_anti")
+         .select(*INVOICE_KEY, F.lit("Type E").alias("category")))
     return abc.unionByName(d).unionByName(e)
 
 
 def category_totals_as_written(detail: DataFrame, x_inv: DataFrame, y_inv: DataFrame) -> DataFrame:
     """The summary that joins both sides on category alone, without building the product.
 
-    Per category c, with RX the detail rows joined to X invoices on K3 and RY likewise,
+    Per category c, with RX the detail rows joined to X invoices on the undated key (number,
+    buyer, supplier) and RY likewise,
     the product join yields ``sum_x(RX) * count(RY)`` and ``sum_y(RY) * count(RX)``.  Each
-    side is first reduced to a sum and a row count per K3, joined to the detail, and then
+    side is first reduced to a sum and a row count per undated key, joined to the detail, and then
     to one row per category; only the five category rows meet in the final join.
     """
     def side(inv: DataFrame, tag: str) -> DataFrame:
-        per_k3 = inv.groupBy(*K3).agg(F.sum("total_amount").alias("s"), F.count(F.lit(1)).alias("n"))
-        return (detail.select(*K3, "category").join(per_k3, K3, "inner")
+        per_key = inv.groupBy(*UNDATED_KEY).agg(F.sum("total_amount").alias("s"), F.count(F.lit(1)).alias("n"))
+        return (detail.select(*UNDATED_KEY, "category").join(per_key, UNDATED_KEY, "inner")
                 .groupBy("category").agg(F.sum("s").alias(f"s{tag}"), F.sum("n").alias(f"n{tag}")))
 
     both = side(x_inv, "x").join(side(y_inv, "y"), "category", "inner")
@@ -332,7 +334,7 @@ def run_reconciliation(x_lines: DataFrame, y_lines: DataFrame, detail_path: str,
     lineage means the classification runs once and survives the loss of any executor.
     """
     detail = classify_ledgers(x_lines, y_lines, tolerance).select(
-        *K4, "category", "amount_x", "amount_y", "total_amount_x", "total_amount_y")
+        *INVOICE_KEY, "category", "amount_x", "amount_y", "total_amount_x", "total_amount_y")
     write_parquet(detail, detail_path)
     written = x_lines.sparkSession.read.parquet(detail_path)
     write_parquet(category_totals(written), summary_path)
@@ -340,7 +342,7 @@ def run_reconciliation(x_lines: DataFrame, y_lines: DataFrame, detail_path: str,
 
 
 def classify_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The exclusive classification of one invoice month (K4 holds the date, so months are independent)."""
+    """The exclusive classification of one invoice month (the key holds the date, so months are independent)."""
     start = F.lit(month_first_day).cast("date")
     end = F.add_months(start, 1)
 
@@ -348,7 +350,7 @@ def classify_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, tole
         return df.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
 
     return (classify_ledgers(in_month(x_lines), in_month(y_lines), tolerance)
-            .select(F.lit(month_first_day).cast("date").alias("invoice_month"), *K4, "category",
+            .select(F.lit(month_first_day).cast("date").alias("invoice_month"), *INVOICE_KEY, "category",
                     "total_amount_x", "total_amount_y"))
 
 
@@ -361,13 +363,13 @@ def upsert_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, table_
 def invoice_months(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
     """Distinct first days of the months holding a cleanable invoice in either ledger."""
     def months(df: DataFrame) -> DataFrame:
-        return drop_null_keys(df.select(*K4), K4).select(month_start("invoice_date").alias("invoice_month"))
+        return drop_null_keys(df.select(*INVOICE_KEY), INVOICE_KEY).select(month_start("invoice_date").alias("invoice_month"))
     return months(x_lines).unionByName(months(y_lines)).distinct()
 
 
 def read_monthly_table(spark: SparkSession, table_path: str) -> DataFrame:
     t = spark.read.parquet(table_path)
-    return t.select(F.col("invoice_month").cast("date").alias("invoice_month"), *K4, "category",
+    return t.select(F.col("invoice_month").cast("date").alias("invoice_month"), *INVOICE_KEY, "category",
                     "total_amount_x", "total_amount_y")
 
 
@@ -378,7 +380,7 @@ def reconcile_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, y = read_ledgers(spark, tables_dir)
     root = new_run_dir(spark, "reconcile_invoices")
     detail_path, _ = run_reconciliation(x, y, f"{root}/detail", f"{root}/summary")
-    return spark.read.parquet(detail_path).select(*K4, "category", "total_amount_x", "total_amount_y")
+    return spark.read.parquet(detail_path).select(*INVOICE_KEY, "category", "total_amount_x", "total_amount_y")
 
 
 def reconcile_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +410,7 @@ def reconcile_category_totals_as_written(spark: SparkSession, tables_dir: str) -
 
 def ledger_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, y = read_ledgers(spark, tables_dir)
-    return invoices_by_side(x, y).select("side", *K4, "line_count", "amount", "gst", "total_amount")
+    return invoices_by_side(x, y).select("side", *INVOICE_KEY, "line_count", "amount", "gst", "total_amount")
 
 
 def ledger_party_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def test_classification_conserves_totals(spark, sf01):
     x, y = R.read_ledgers(spark, sf01)
     xi = R.consolidate_invoices(x)
     classified = R.classify_invoices(xi, R.consolidate_invoices(y))
-    assert classified.groupBy(*R.K4).count().where("count > 1").count() == 0
+    assert classified.groupBy(*R.INVOICE_KEY).count().where("count > 1").count() == 0
     s_cat = classified.agg(F.sum("total_amount_x")).first()[0]
     s_led = xi.agg(F.sum("total_amount")).first()[0]
     assert s_cat == s_led
