@@ -40,7 +40,11 @@ def on_working_day(df: DataFrame, date_col: str, holiday_dates: DataFrame) -> Da
 
 
 def periods_from_starts(versions: DataFrame, key: str, start: str, end: str = "end_date") -> DataFrame:
-    """Close each period where the next one of the same key begins (half-open periods)."""
+    """Close each period where the next one of the same key begins (half-open periods).
+
+    Starts are unique per key after the versioned load, so a key's window holds at most
+    one row per calendar day.
+    """
     w = Window.partitionBy(key).orderBy(start)
     return versions.withColumn(end, F.lead(start).over(w))
 
@@ -58,7 +62,9 @@ def as_of_lookup(events: DataFrame, periods: DataFrame, key: str, event_date: st
     A range join on ``start <= event_date < end`` would pair every event with every period
     of its key.  Instead events and period starts are unioned, ordered by date within the
     key (a period starting on the event's day sorts first), and the last period seen is
-    carried forward - one sort per key, no pairs.
+    carried forward - one sort per key, no pairs.  When events are unique per (key, date)
+    and periods per (key, start), as the versioned loads guarantee, a key's group holds at
+    most two rows per calendar day, however large the tables grow.
     """
     ev_cols = events.columns
     tagged_events = events.select(*[F.col(c) for c in ev_cols],
