@@ -38,6 +38,16 @@ def round_half_up(col: str | Column, scale: int = 2) -> Column:
     return F.round(c, scale)
 
 
+def round_measures(df, cols, scale: int = 2):
+    """Round several measure columns half up in place."""
+    return df.select(*[round_half_up(c, scale).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def hash_column(df, col: str):
+    """Replace a column with the lower-case hex MD5 of its UTF-8 text."""
+    return df.select(*[F.md5(F.col(c).cast("string")).alias(c) if c == col else F.col(c) for c in df.columns])
+
+
 def run_length_encode(col: str | Column) -> Column:
     """Character-then-count runs, counts of one included: ``AAB`` -> ``A2B1``.
 

@@ -20,6 +20,11 @@ def column_total(df: DataFrame, expr) -> DataFrame:
     return df.agg(F.sum(expr).alias("total"))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """Rows in ``df`` as a one-row table, kept lazy."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def percent_of_total(df: DataFrame, col: str, out: str, scale: int = 2) -> DataFrame:
     """``out = round(col / sum(col) * 100, scale)``; null on a null value or a null or zero sum."""
     total = column_total(df, F.col(col)).scalar()

@@ -6,7 +6,6 @@ contents are not read; listing and reading are distributed like any other scan.
 
 from __future__ import annotations
 
-import os
 from typing import Iterator
 from urllib.parse import urlparse
 
@@ -72,12 +71,6 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(uri: str) -> str:
-    """A filesystem path for a ``file:`` URI or a plain path."""
-    parsed = urlparse(uri)
-    return parsed.path if parsed.scheme in ("", "file") else uri
-
-
 def _filesystem(uri: str):
     import pyarrow.fs as pafs
     parsed = urlparse(uri)
@@ -112,8 +105,3 @@ def copy_contents(batch: DataFrame, target_root: str) -> DataFrame:
 def dataset_root_name(path_col: str = "path") -> F.Column:
     """The name of the folder holding a file (its dataset)."""
     return F.element_at(F.split(F.col(path_col), "/"), -2)
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -214,3 +214,17 @@ def test_ledger_scan_pushes_null_key_filters(spark, sf01):
     from tallyspark.plans import reconcile as R
     plan = R.reconcile_category_totals(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(invoice_no), IsNotNull(gstin), IsNotNull(supplier_gstin), IsNotNull(invoice_date)]" in plan
+
+
+def test_small_helpers(spark):
+    from decimal import Decimal
+
+    from tallyspark.functions.scalar import hash_column, round_measures
+    from tallyspark.operators.ranking import group_max
+    from tallyspark.operators.shares import row_count
+    df = spark.createDataFrame([("a", 1.005, Decimal("2.345")), ("a", 2.0, None), ("b", None, Decimal("1.00"))],
+                               "k string, v double, m decimal(10,3)")
+    assert sorted(tuple(r) for r in group_max(df, "k", "v").collect()) == [("a", 2.0), ("b", None)]
+    assert [tuple(r) for r in round_measures(df, ["v", "m"], 2).collect()][0] == ("a", 1.01, Decimal("2.35"))
+    assert hash_column(df, "k").first().k == "0cc175b9c0f1b6a831c399e269772661"
+    assert row_count(df).first().rows == 3
