@@ -228,3 +228,17 @@ def test_small_helpers(spark):
     assert [tuple(r) for r in round_measures(df, ["v", "m"], 2).collect()][0] == ("a", 1.01, Decimal("2.35"))
     assert hash_column(df, "k").first().k == "0cc175b9c0f1b6a831c399e269772661"
     assert row_count(df).first().rows == 3
+
+
+def test_append_sinks_accumulate_and_sort_orders(spark, scratch):
+    from tallyspark.operators.ranking import sort_by
+    from tallyspark.sources.files import csv_scan, parquet_scan
+    from tallyspark.sources.sinks import csv_append, parquet_append
+    df = spark.createDataFrame([(3, "c"), (1, " a"), (2, "")], "n int, s string")
+    for _ in range(2):
+        csv_append(df, f"{scratch}/csv")
+        parquet_append(df, f"{scratch}/pq")
+    back = csv_scan(spark, f"{scratch}/csv", "n int, s string")
+    assert back.count() == 6 and parquet_scan(spark, f"{scratch}/pq").count() == 6
+    assert sorted(r.s for r in back.collect()) == ["", "", " a", " a", "c", "c"]
+    assert [r.n for r in sort_by(back, "n").collect()] == [1, 1, 2, 2, 3, 3]
