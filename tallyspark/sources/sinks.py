@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,6 +37,29 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     return path
 
 
+def merge_into_partitions(updates: DataFrame, table_path: str, keys: Sequence[str],
+                          partition_by: Sequence[str]) -> None:
+    """Replace the rows whose ``keys`` appear in ``updates``, rewriting only touched partitions.
+
+    Rows of a touched partition with other keys are kept.  The merged partitions are
+    checkpointed to the shared checkpoint folder before they are swapped in, so the write
+    never reads the files it replaces, and running the same update twice leaves the same
+    table.
+    """
+    spark = updates.sparkSession
+    updates = updates.persist()
+    try:
+        current = spark.read.schema(updates.schema).parquet(table_path)
+        touched = updates.select(*partition_by).distinct()
+        kept = (current.join(touched, list(partition_by), "left_semi")
+                .join(updates.select(*keys).distinct(), list(keys), "left_anti"))
+        merged = kept.unionByName(updates)
+    except AnalysisException:
+        merged = updates
+    replace_partitions(merged.checkpoint(eager=True), table_path, partition_by)
+    updates.unpersist()
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", **options) -> str:
     """Standard CSV: fields with commas, quotes or line breaks are quoted; null is an empty field.
 

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.versions import latest_per_key, upsert_latest
-from tallyspark.sources.sinks import replace_partitions, write_parquet
+from tallyspark.sources.sinks import merge_into_partitions, replace_partitions, write_parquet
 from tallyspark.sources.tables import LEAVE_SCHEMA, MESSAGE_SCHEMA
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None, fmt: str = "parquet") -> DataFrame:
@@ -79,12 +79,13 @@ def flagged_windows_stream(spark: SparkSession, source_dir: str, result_path: st
                            files_per_batch: int | None = None) -> None:
     """Maintain the hourly table: each batch replaces the hours whose counts changed.
 
-    Rows are stored under an hour number (hours since the epoch), so replacing an hour
-    never touches another and the layout does not depend on the session time zone.
+    The table is partitioned by UTC month of the window, so a batch rewrites only the one
+    or two months it touched, and the layout does not depend on the session time zone.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour", F.floor(F.unix_micros("window_start") / F.lit(MICROS_PER_HOUR)).cast("bigint"))
-        replace_partitions(rows, result_path, ["hour"])
+        day = F.date_from_unix_date(F.floor(F.unix_micros("window_start") / F.lit(MICROS_PER_DAY)).cast("int"))
+        rows = batch.withColumn("month", F.date_format(day, "yyyy-MM"))
+        merge_into_partitions(rows, result_path, ["window_start"], ["month"])
 
     query = (flagged_windows(_message_stream(spark, source_dir, files_per_batch))
              .writeStream.outputMode("update").foreachBatch(write)
