@@ -16,7 +16,7 @@ from tallyspark.operators.cleaning import filter_equals
 from tallyspark.plans.covid import label_variants
 from tallyspark.session import new_run_dir
 from tallyspark.sources.files import CORRUPT, csv_scan
-from tallyspark.sources.sinks import export_counted, write_parquet
+from tallyspark.sources.sinks import CSV_WRITE_OPTIONS, export_counted, write_parquet
 from tallyspark.sources.sql_scripts import run_sql_scripts
 from tallyspark.sources.tables import STAFF_SCHEMA, read_table
 
@@ -42,7 +42,7 @@ def id_conflicts(staff: DataFrame) -> DataFrame:
 def export_staff_csv(staff: DataFrame, folder: str) -> int:
     """Append the table to ``folder`` as headerless standard CSV; return rows written."""
     return export_counted(staff.select(*STAFF_COLUMNS), folder, fmt="csv", mode="append", header="false",
-                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+                          **CSV_WRITE_OPTIONS)
 
 
 def read_staff_export(spark: SparkSession, folder: str) -> DataFrame:

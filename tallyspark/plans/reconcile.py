@@ -302,9 +302,6 @@ def supplier_id_codes(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ledgers delivered as CSV
 
-CSV_OPTIONS = {"escape": '"'}
-
-
 def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tuple[DataFrame, DataFrame]:
     """Load headered ledger CSV with the declared schema into Parquet; returns (lines, malformed).
 
@@ -312,7 +309,7 @@ def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tupl
     a quoted empty field is an empty string.  One scan writes every record under a
     ``malformed`` partition, so malformed records are kept and reported, never dropped.
     """
-    raw = csv_scan(spark, csv_path, LEDGER_SCHEMA, header=True, keep_corrupt=True, **CSV_OPTIONS)
+    raw = csv_scan(spark, csv_path, LEDGER_SCHEMA, header=True, keep_corrupt=True)
     flagged = raw.select(*LINE_COLUMNS, CORRUPT, F.col(CORRUPT).isNotNull().alias("malformed"))
     write_parquet(flagged, table_path, partition_by=["malformed"])
     stored = spark.read.parquet(table_path).withColumn("malformed", F.col("malformed").cast("boolean"))
@@ -321,7 +318,7 @@ def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tupl
 
 
 def write_ledger_csv(lines: DataFrame, path: str) -> str:
-    return write_csv(lines.select(*LINE_COLUMNS), path, header=True, **CSV_OPTIONS)
+    return write_csv(lines.select(*LINE_COLUMNS), path, header=True)
 
 
 # ---------------------------------------------------------------- persisted jobs

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-# Read option values that keep the null / empty-string distinction of standard CSV: an
-# unquoted empty field is null, a quoted empty field ("") is the empty string.  Spark's
-# default null marker is the empty string itself, which would turn both into null.
+# Read options for standard CSV: a quote inside a quoted field is doubled, an unquoted empty
+# field is null and a quoted empty field ("") is the empty string.  Spark's defaults escape
+# with a backslash and use the empty string itself as the null marker, which would turn
+# both empty forms into null.
 NULL_MARKER = "\u0000"
-CSV_READ_OPTIONS = {"nullValue": NULL_MARKER, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {"nullValue": NULL_MARKER, "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+# Write options for standard CSV (see write_csv).
+CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
     writer = df.write.mode(mode)
     if partition_by:
@@ -63,11 +67,10 @@ def merge_into_partitions(updates: DataFrame, table_path: str, keys: Sequence[st
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", **options) -> str:
     """Standard CSV: fields with commas, quotes or line breaks are quoted; null is an empty field.
 
-    Spark's writer trims surrounding white space by default; that is switched off so text
-    values round-trip unchanged.
+    Spark's writer trims surrounding white space and escapes quotes with a backslash by
+    default; here quotes are doubled and text values round-trip unchanged.
     """
-    writer = (df.write.mode(mode).option("header", str(header).lower())
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    writer = (df.write.mode(mode).option("header", str(header).lower()).options(**CSV_WRITE_OPTIONS))
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -242,3 +242,17 @@ def test_append_sinks_accumulate_and_sort_orders(spark, scratch):
     assert back.count() == 6 and parquet_scan(spark, f"{scratch}/pq").count() == 6
     assert sorted(r.s for r in back.collect()) == ["", "", " a", " a", "c", "c"]
     assert [r.n for r in sort_by(back, "n").collect()] == [1, 1, 2, 2, 3, 3]
+
+
+def test_export_is_standard_csv(spark, scratch):
+    import csv as pycsv
+    import glob
+    staff = spark.createDataFrame([(1, 'O"Neil, Jr', "IT"), (2, "", None), (3, " pad ", "Fin")],
+                                  "id long, name string, dept string")
+    assert DP.export_staff_csv(staff, f"{scratch}/out") == 3
+    lines = []
+    for f in glob.glob(f"{scratch}/out/*.csv"):
+        with open(f, newline="", encoding="utf-8") as fh:
+            lines += list(pycsv.reader(fh))
+    assert sorted(lines) == sorted([["1", 'O"Neil, Jr', "IT"], ["2", "", ""], ["3", " pad ", "Fin"]])
+    assert _rows(DP.read_staff_export(spark, f"{scratch}/out")) == _rows(staff)
