@@ -338,23 +338,40 @@ def run_reconciliation(x_lines: DataFrame, y_lines: DataFrame, detail_path: str,
     return detail_path, summary_path
 
 
-def classify_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The exclusive classification of one invoice month (the key holds the date, so months are independent)."""
-    start = F.lit(month_first_day).cast("date")
-    end = F.add_months(start, 1)
+def classify_months(x_lines: DataFrame, y_lines: DataFrame, months=None, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The exclusive classification of the given invoice months (every month when ``None``).
 
-    def in_month(df: DataFrame) -> DataFrame:
-        return df.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
-
-    return (classify_ledgers(in_month(x_lines), in_month(y_lines), tolerance)
-            .select(F.lit(month_first_day).cast("date").alias("invoice_month"), *INVOICE_KEY, "category",
+    The invoice key holds the date, so months are independent and any set of them can be
+    classified in one pass.  The date range of the chosen months is stated as a range
+    filter, which reaches the Parquet scan.
+    """
+    def in_months(df: DataFrame) -> DataFrame:
+        if months is None:
+            return df
+        firsts = sorted({str(m) for m in months})
+        lo, hi = F.lit(firsts[0]).cast("date"), F.add_months(F.lit(firsts[-1]).cast("date"), 1)
+        return df.where((F.col("invoice_date") >= lo) & (F.col("invoice_date") < hi)
+                        & month_start("invoice_date").isin([F.lit(m).cast("date") for m in firsts]))
+
+    return (classify_ledgers(in_months(x_lines), in_months(y_lines), tolerance)
+            .select(month_start("invoice_date").alias("invoice_month"), *INVOICE_KEY, "category",
                     "total_amount_x", "total_amount_y"))
 
 
+def upsert_months(x_lines: DataFrame, y_lines: DataFrame, table_path: str, months=None,
+                  tolerance: Decimal = TOLERANCE) -> None:
+    """Merge the classification of some months into the detail table, replacing only those months.
+
+    Dynamic partition overwrite swaps whole month folders in at job commit, so a run that
+    stops midway leaves every month either as it was or fully replaced.
+    """
+    replace_partitions(classify_months(x_lines, y_lines, months, tolerance), table_path, ["invoice_month"])
+
+
 def upsert_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, table_path: str,
                  tolerance: Decimal = TOLERANCE) -> None:
-    """Merge one month's classification into the detail table, replacing only that month."""
-    replace_partitions(classify_month(x_lines, y_lines, month_first_day, tolerance), table_path, ["invoice_month"])
+    """The monthly run: classify one invoice month and replace that month in the detail table."""
+    upsert_months(x_lines, y_lines, table_path, [month_first_day], tolerance)
 
 
 def invoice_months(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
@@ -481,19 +498,20 @@ def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 
 def reconcile_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every invoice month into a persistent detail table, one month per run.
+    """Fill a persistent detail table with every invoice month, then rerun single months.
 
-    The month list is a few dozen dates; each run is its own distributed job that reads
-    only that month (the date filter reaches the Parquet scan) and swaps in only that
-    month's partition.  The first month is run twice to show a rerun changes nothing.
+    The backfill classifies all months in one pass (months are independent, so this equals
+    running each month); the newest and the oldest month are then run again on their own,
+    as the monthly schedule does, and leave the table unchanged.
     """
     x, y = read_ledgers(spark, tables_dir)
     table = f"{new_run_dir(spark, 'reconcile_monthly')}/detail"
-    months = [r["invoice_month"] for r in invoice_months(x, y).orderBy(F.col("invoice_month").desc()).collect()]
-    for m in months + months[:1]:
+    upsert_months(x, y, table)
+    bounds = spark.read.parquet(table).agg(F.min("invoice_month").alias("lo"), F.max("invoice_month").alias("hi")).first()
+    if bounds["lo"] is None:
+        return classify_months(x, y)
+    for m in {bounds["hi"], bounds["lo"]}:
         upsert_month(x, y, m, table)
-    if not months:
-        return classify_month(x, y, "1970-01-01").limit(0)
     return read_monthly_table(spark, table)
 
 

@@ -147,3 +147,14 @@ def test_classification_conserves_totals(spark, sf01):
     s_cat = classified.agg(F.sum("total_amount_x")).first()[0]
     s_led = xi.agg(F.sum("total_amount")).first()[0]
     assert s_cat == s_led
+
+
+def test_single_month_runs_match_the_backfill(spark, odd, scratch):
+    x, y = R.read_ledgers(spark, odd)
+    months = [r[0] for r in R.invoice_months(x, y).orderBy("invoice_month").collect()]
+    for m in months[::-1] + months[:2]:
+        R.upsert_month(x, y, m, f"{scratch}/by_month")
+    R.upsert_months(x, y, f"{scratch}/backfill")
+    a = sorted(map(tuple, R.read_monthly_table(spark, f"{scratch}/by_month").collect()), key=str)
+    b = sorted(map(tuple, R.read_monthly_table(spark, f"{scratch}/backfill").collect()), key=str)
+    assert a == b
