@@ -100,6 +100,7 @@ def is_weekday(date: str | Column) -> Column:
 
 
 def month_start(date: str | Column) -> Column:
+    """The first day of the date's month."""
     c = F.col(date) if isinstance(date, str) else date
     return F.trunc(c, "month")
 

@@ -19,6 +19,7 @@ def impute_constant(df: DataFrame, col: str = "amount", value=Decimal("10.00"))
 
 
 def numeric_columns(df: DataFrame, only: Iterable[str] | None = None) -> list[str]:
+    """Names of the numeric columns of ``df`` (optionally only those in ``only``)."""
     allowed = None if only is None else set(only)
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, NUMERIC_TYPES) and (allowed is None or f.name in allowed)]

@@ -23,6 +23,7 @@ CASE_COLUMNS = ["Date", "Time", "State", "ConfirmedIndianNational", "ConfirmedFo
 
 
 def with_positive_rate(testing: DataFrame) -> DataFrame:
+    """Adds ``PositiveRate`` (percent of samples that were positive)."""
     return testing.withColumn("PositiveRate", rate_percent("Positive", "TotalSamples"))
 
 
@@ -32,16 +33,19 @@ def top_positivity_states(testing: DataFrame) -> DataFrame:
 
 
 def foreign_share_percent(cases: DataFrame) -> DataFrame:
+    """Adds each row's foreign-national cases as a rounded percentage of all foreign-national cases."""
     return percent_of_total(cases, "ConfirmedForeignNational", "ConfirmedForeignNationalPer", 2)
 
 
 def foreign_share_fraction(cases: DataFrame) -> DataFrame:
+    """Adds each row's foreign-national cases as a fraction of all confirmed cases."""
     return share_of_combined_total(cases, "ConfirmedForeignNational",
                                    ["ConfirmedForeignNational", "ConfirmedIndianNational"],
                                    "confirmedforeignnational_per")
 
 
 def leader_days(top_states: DataFrame) -> DataFrame:
+    """Distinct leading dates per state (null states are left out)."""
     return (top_states.where(F.col("State").isNotNull())
             .groupBy("State").agg(F.countDistinct("Date").alias("leader_days")))
 
@@ -76,6 +80,7 @@ def state_day_view(cases: DataFrame, testing: DataFrame) -> DataFrame:
 
 
 def daily_totals(testing: DataFrame) -> DataFrame:
+    """Country-wide report count, samples, positives and positivity per reporting date."""
     both = F.col("Positive").isNotNull() & F.col("TotalSamples").isNotNull()
     pos_b = F.sum(F.when(both, F.col("Positive")))
     tot_b = F.sum(F.when(both, F.col("TotalSamples")))
@@ -112,11 +117,13 @@ def label_variants(values: DataFrame, col: str) -> DataFrame:
 
 
 def state_name_audit(cases: DataFrame, testing: DataFrame) -> DataFrame:
+    """Region names whose trimmed, lower-cased form is shared by another spelling."""
     states = cases.select("State").unionByName(testing.select("State"))
     return label_variants(states, "State").where(F.col("variants") >= 2)
 
 
 def positivity_median(testing: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median positive rate across reporting rows per date (mergeable sketch)."""
     rated = with_positive_rate(testing).where(F.col("Date").isNotNull() & F.col("PositiveRate").isNotNull())
     return rated.groupBy("Date").agg(F.count(F.lit(1)).alias("n"),
                                      F.percentile_approx("PositiveRate", 0.5, accuracy).alias("median_rate"))
@@ -125,6 +132,7 @@ def positivity_median(testing: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # ---------------------------------------------------------------- queries over the raw tables
 
 def covid_positivity_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive rate in percent for every testing report row."""
     t = read_table(spark, tables_dir, "covid_testing")
     return with_positive_rate(t).select("Date", "State", "Positive", "TotalSamples", "PositiveRate")
 
@@ -144,36 +152,44 @@ def covid_foreign_share_percent(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def covid_foreign_share_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case report's foreign-national cases as a fraction of all confirmed cases."""
     cases = read_table(spark, tables_dir, "covid_cases")
     return foreign_share_fraction(cases).select(*CASE_COLUMNS, "confirmedforeignnational_per")
 
 
 def covid_positivity_leader_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days each state had the highest positive rate."""
     return leader_days(top_positivity_states(read_table(spark, tables_dir, "covid_testing")))
 
 
 def covid_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One testing report per date and state: the latest to arrive, so re-sent files count once."""
     return latest_reports(read_table(spark, tables_dir, "covid_testing"))
 
 
 def covid_state_day_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest testing and case figures per date and state, side by side."""
     return state_day_view(read_table(spark, tables_dir, "covid_cases"), read_table(spark, tables_dir, "covid_testing"))
 
 
 def covid_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country-wide testing totals and positivity per reporting date."""
     return daily_totals(read_table(spark, tables_dir, "covid_testing"))
 
 
 def covid_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files holding rows reported more than two days after their reporting date."""
     return late_files(read_table(spark, tables_dir, "covid_cases"), read_table(spark, tables_dir, "covid_testing"))
 
 
 def covid_state_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region names that differ only in case or surrounding spaces and so split a region's reports."""
     return state_name_audit(read_table(spark, tables_dir, "covid_cases"),
                             read_table(spark, tables_dir, "covid_testing"))
 
 
 def approx_positivity_median_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median positive rate across reporting states for each date."""
     return positivity_median(read_table(spark, tables_dir, "covid_testing"))
 
 

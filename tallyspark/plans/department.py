@@ -46,6 +46,7 @@ def export_staff_csv(staff: DataFrame, folder: str) -> int:
 
 
 def read_staff_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a headerless standard-CSV export back with the three-column schema."""
     return csv_scan(spark, folder, STAFF_SCHEMA, header=False, multi_line=True)
 
 
@@ -74,14 +75,17 @@ def flag_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- queries over the raw tables
 
 def department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of staff rows per exact department label."""
     return count_by(read_table(spark, tables_dir, "staff_directory"))
 
 
 def department_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each department label with its normalised form, row count and number of spellings."""
     return label_variants(read_table(spark, tables_dir, "staff_directory").select("dept"), "dept")
 
 
 def staff_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff ids recorded with more than one (name, department) pair."""
     return id_conflicts(read_table(spark, tables_dir, "staff_directory"))
 
 
@@ -102,6 +106,7 @@ def department_sql_scripts(spark: SparkSession, tables_dir: str,
 
 
 def staff_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the staff table to a headerless CSV export and report the rows written."""
     staff = read_table(spark, tables_dir, "staff_directory")
     written = export_staff_csv(staff, f"{new_run_dir(spark, 'staff_export')}/export")
     return spark.createDataFrame([(written,)], "rows_written bigint")

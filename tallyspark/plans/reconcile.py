@@ -113,6 +113,7 @@ def classify_invoices(x_inv: DataFrame, y_inv: DataFrame, tolerance: Decimal = T
 
 
 def classify_ledgers(x_lines: DataFrame, y_lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Consolidate both raw ledgers and classify every invoice key (exclusive categories)."""
     return classify_invoices(consolidate_invoices(x_lines), consolidate_invoices(y_lines), tolerance)
 
 
@@ -135,6 +136,7 @@ def category_totals(classified: DataFrame) -> DataFrame:
 
 
 def monthly_category_totals(classified: DataFrame) -> DataFrame:
+    """Invoice count and X and Y totals per invoice month and category."""
     return (classified.withColumn("invoice_month", month_start("invoice_date"))
             .groupBy("invoice_month", "category")
             .agg(F.count(F.lit(1)).alias("invoice_count"),
@@ -167,6 +169,7 @@ def tolerance_sweep(classified: DataFrame, tolerances: Sequence[str] = SWEEP_TOL
 
 
 def unreconciled_value() -> F.Column:
+    """The value an invoice leaves unreconciled: the gap for B and C, the whole amount for D and E."""
     cat = F.col("category")
     return (F.when(cat.isin("Type B", "Type C"), F.abs(F.col("amount_y") - F.col("amount_x")))
             .when(cat == "Type E", F.abs(F.col("amount_x")))
@@ -184,6 +187,7 @@ def supplier_mismatches(classified: DataFrame, n: int = 20) -> DataFrame:
 
 
 def pair_gap_summary(classified: DataFrame) -> DataFrame:
+    """Per buyer and supplier: invoices in each category and the amount each ledger holds."""
     counts = [F.count(F.when(F.col("category") == c, 1)).alias(c.lower().replace(" ", "_")) for c in CATEGORIES]
     return classified.groupBy("gstin", "supplier_gstin").agg(
         *counts,
@@ -318,6 +322,7 @@ def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tupl
 
 
 def write_ledger_csv(lines: DataFrame, path: str) -> str:
+    """Write ledger lines as headered standard CSV."""
     return write_csv(lines.select(*LINE_COLUMNS), path, header=True)
 
 
@@ -382,6 +387,7 @@ def invoice_months(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
 
 
 def read_monthly_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The monthly detail table with its partition column typed as a date."""
     t = spark.read.parquet(table_path)
     return t.select(F.col("invoice_month").cast("date").alias("invoice_month"), *INVOICE_KEY, "category",
                     "total_amount_x", "total_amount_y")
@@ -398,6 +404,7 @@ def reconcile_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much invoice value agrees, nearly agrees, conflicts or is missing on either side."""
     x, y = read_ledgers(spark, tables_dir)
     return category_totals(classify_ledgers(x, y))
 
@@ -412,6 +419,7 @@ def reconcile_invoices_as_written(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def reconcile_category_totals_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older category summary (joined on category alone), written as headered CSV."""
     x, y = read_ledgers(spark, tables_dir)
     x_inv, y_inv = consolidate_invoices(x), consolidate_invoices(y)
     root = new_run_dir(spark, "reconcile_totals_as_written")
@@ -423,21 +431,25 @@ def reconcile_category_totals_as_written(spark: SparkSession, tables_dir: str) -
 
 
 def ledger_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned ledger: one row per side and invoice key with line count, amount, tax and total."""
     x, y = read_ledgers(spark, tables_dir)
     return invoices_by_side(x, y).select("side", *INVOICE_KEY, "line_count", "amount", "gst", "total_amount")
 
 
 def ledger_party_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount, tax and total per side, buyer, supplier and invoice date."""
     x, y = read_ledgers(spark, tables_dir)
     return party_day_totals(invoices_by_side(x, y))
 
 
 def masked_party_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party-day totals with the supplier id replaced by the digest of its run-length encoding."""
     x, y = read_ledgers(spark, tables_dir)
     return mask_supplier_ids(party_day_totals(invoices_by_side(x, y)))
 
 
 def supplier_id_run_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-length encoding and digest of every distinct supplier id in either ledger."""
     x, y = read_ledgers(spark, tables_dir)
     return supplier_id_codes(x, y)
 
@@ -450,36 +462,43 @@ def ledger_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that occur more than once exactly, which consolidation would add together."""
     x, y = read_ledgers(spark, tables_dir)
     return duplicate_lines(x, y)
 
 
 def invoice_date_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices agreeing on number, parties and amount across ledgers but not on date."""
     x, y = read_ledgers(spark, tables_dir)
     return date_mismatches(consolidate_invoices(x), consolidate_invoices(y))
 
 
 def supplier_mismatch_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 suppliers with the most unreconciled invoice value, for follow-up."""
     x, y = read_ledgers(spark, tables_dir)
     return supplier_mismatches(classify_ledgers(x, y), 20)
 
 
 def reconcile_tax_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose amounts agree across ledgers while their tax does not."""
     x, y = read_ledgers(spark, tables_dir)
     return tax_mismatches(consolidate_invoices(x), consolidate_invoices(y))
 
 
 def reconcile_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exclusive reconciliation totals per invoice month and category."""
     x, y = read_ledgers(spark, tables_dir)
     return monthly_category_totals(classify_ledgers(x, y))
 
 
 def reconcile_tolerance_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counts for a range of amount tolerances."""
     x, y = read_ledgers(spark, tables_dir)
     return tolerance_sweep(classify_ledgers(x, y))
 
 
 def buyer_supplier_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each buyer and supplier pair's invoices reconcile, and the value each ledger holds."""
     x, y = read_ledgers(spark, tables_dir)
     return pair_gap_summary(classify_ledgers(x, y))
 
@@ -493,6 +512,7 @@ def approx_distinct_invoices_per_supplier(spark: SparkSession, tables_dir: str)
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of invoice amounts per category and side."""
     x, y = read_ledgers(spark, tables_dir)
     return amount_quantiles(classify_ledgers(x, y))
 

@@ -32,6 +32,7 @@ ACTIVE = "ACTIVE"
 # ---------------------------------------------------------------- versioned loads
 
 def latest_employees(employees: DataFrame) -> DataFrame:
+    """Newest version of each employee (highest seq, then greatest name)."""
     return latest_per_key(employees.where(F.col("emp_id").isNotNull()), ["emp_id"], ["seq", "name"]) \
         .select("emp_id", "name", "seq")
 
@@ -44,16 +45,19 @@ def latest_timeframes(timeframes: DataFrame) -> DataFrame:
 
 
 def latest_leaves(leaves: DataFrame) -> DataFrame:
+    """Latest status of each employee's leave day (highest seq, then greatest status)."""
     kept = leaves.where(F.col("emp_id").isNotNull() & F.col("leave_date").isNotNull())
     return latest_per_key(kept, ["emp_id", "leave_date"], ["seq", "status"]).select("emp_id", "leave_date", "status", "seq")
 
 
 def latest_quotas(quotas: DataFrame) -> DataFrame:
+    """Newest quota per employee and year (highest seq, then greatest quota)."""
     kept = quotas.where(F.col("emp_id").isNotNull())
     return latest_per_key(kept, ["emp_id", "year"], ["seq", "quota_days"]).select("emp_id", "year", "quota_days", "seq")
 
 
 def latest_holidays(holidays: DataFrame) -> DataFrame:
+    """One row per holiday date: the newest version (highest seq, then greatest reason)."""
     kept = holidays.where(F.col("holiday_date").isNotNull())
     return latest_per_key(kept, ["holiday_date"], ["seq", "reason"]).select("holiday_date", "reason", "seq")
 
@@ -100,11 +104,13 @@ def load_versioned(incoming: DataFrame, table_path: str, keys: Sequence[str], or
 
 
 def load_employees(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Upsert employee records into the employee table by ``emp_id``."""
     rows = incoming.where(F.col("emp_id").isNotNull())
     return load_versioned(rows, table_path, ["emp_id"], ["seq", "name"]).select("emp_id", "name", "seq")
 
 
 def load_leaves(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Upsert leave records by employee and day, rewriting only the leave years present."""
     rows = (incoming.where(F.col("emp_id").isNotNull() & F.col("leave_date").isNotNull())
             .withColumn("leave_year", F.year("leave_date")))
     out = load_versioned(rows, table_path, ["emp_id", "leave_date"], ["seq", "status"], partition_by=["leave_year"])
@@ -112,12 +118,14 @@ def load_leaves(incoming: DataFrame, table_path: str) -> DataFrame:
 
 
 def load_quotas(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Upsert yearly quotas by employee and year, rewriting only the years present."""
     rows = incoming.where(F.col("emp_id").isNotNull())
     out = load_versioned(rows, table_path, ["emp_id", "year"], ["seq", "quota_days"], partition_by=["year"])
     return out.select("emp_id", F.col("year").cast("int").alias("year"), "quota_days", "seq")
 
 
 def load_holidays(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Upsert the holiday calendar by date, rewriting only the years present."""
     rows = incoming.where(F.col("holiday_date").isNotNull()).withColumn("holiday_year", F.year("holiday_date"))
     out = load_versioned(rows, table_path, ["holiday_date"], ["seq", "reason"], partition_by=["holiday_year"])
     return out.select("holiday_date", "reason", "seq")
@@ -133,20 +141,24 @@ def load_timeframes(incoming: DataFrame, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def headcount(periods: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Distinct employees per department on the report date."""
     return (periods_at(periods, as_of).groupBy("dept")
             .agg(F.countDistinct("emp_id").alias("headcount")))
 
 
 def active_employees(periods: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Employees with a department period covering the report date."""
     return periods_at(periods, as_of).select("emp_id").distinct()
 
 
 def current_department(periods: DataFrame, employees_latest: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Each employee's department, period start and name on the report date."""
     at = periods_at(periods, as_of).select("emp_id", "dept", "start_date")
     return at.join(employees_latest.select("emp_id", "name"), "emp_id", "left").select("emp_id", "name", "dept", "start_date")
 
 
 def active_leave_on_working_days(leaves_latest: DataFrame, holidays_latest: DataFrame) -> DataFrame:
+    """Leave days with status exactly 'ACTIVE' that fall on working days."""
     active = leaves_latest.where(F.col("status") == F.lit(ACTIVE))
     return on_working_day(active, "leave_date", holidays_latest)
 
@@ -194,6 +206,7 @@ def quota_alerts(leaves_latest: DataFrame, quotas_latest: DataFrame, holidays_la
 
 
 def leave_balance(leaves_latest: DataFrame, quotas_latest: DataFrame, holidays_latest: DataFrame) -> DataFrame:
+    """Quota minus active working-day leave per employee and year."""
     used = (active_leave_on_working_days(leaves_latest, holidays_latest)
             .groupBy("emp_id", F.year("leave_date").alias("year")).agg(F.count(F.lit(1)).alias("used_days")))
     quota = quotas_latest.where(F.col("quota_days").isNotNull()).select("emp_id", "year", "quota_days")
@@ -226,6 +239,7 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 
 def daily_active_senders(messages: DataFrame) -> DataFrame:
+    """Approximate distinct senders per UTC day (mergeable HyperLogLog++ sketch)."""
     return (messages.where(F.col("emp_id").isNotNull()).groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("emp_id", 0.01).cast("bigint").alias("senders")))
 
@@ -242,63 +256,77 @@ def employee_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def employee_seq_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose newest version is ambiguous: two names share the highest seq."""
     return seq_conflicts(_t(spark, tables_dir, "employees"))
 
 
 def employee_timeframes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the timeframe feed into the history table and return each employee's periods."""
     return load_timeframes(_t(spark, tables_dir, "timeframes"), f"{new_run_dir(spark, 'timeframes')}/timeframes")
 
 
 def leave_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the leave feed into a fresh leave table and return the table."""
     return load_leaves(_t(spark, tables_dir, "leaves"), f"{new_run_dir(spark, 'leave_load')}/leaves")
 
 
 def leave_quota_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the quota feed into a fresh quota table and return the table."""
     return load_quotas(_t(spark, tables_dir, "quotas"), f"{new_run_dir(spark, 'quota_load')}/quotas")
 
 
 def holiday_calendar_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the holiday feed into a fresh calendar table and return the table."""
     return load_holidays(_t(spark, tables_dir, "holidays"), f"{new_run_dir(spark, 'holiday_load')}/holidays")
 
 
 def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many employees each department has on the report date."""
     return headcount(latest_timeframes(_t(spark, tables_dir, "timeframes")), AS_OF)
 
 
 def employee_current_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's department and name on the report date."""
     return current_department(latest_timeframes(_t(spark, tables_dir, "timeframes")),
                               latest_employees(_t(spark, tables_dir, "employees")), AS_OF)
 
 
 def working_day_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working days and weekday holidays per month, the denominator of the leave reports."""
     return calendar_by_month(spark, latest_holidays(_t(spark, tables_dir, "holidays")), (2024, 2025))
 
 
 def upcoming_leave_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose booked leave exceeds 8% of the year's remaining working days."""
     return upcoming_leave(latest_leaves(_t(spark, tables_dir, "leaves")),
                           latest_holidays(_t(spark, tables_dir, "holidays")), AS_OF, Decimal("0.08"))
 
 
 def leave_quota_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees who have used more than 80% of this year's quota before the report date."""
     return quota_alerts(latest_leaves(_t(spark, tables_dir, "leaves")), latest_quotas(_t(spark, tables_dir, "quotas")),
                         latest_holidays(_t(spark, tables_dir, "holidays")), AS_OF, Decimal("0.8"))
 
 
 def leave_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining leave per employee and year."""
     return leave_balance(latest_leaves(_t(spark, tables_dir, "leaves")), latest_quotas(_t(spark, tables_dir, "quotas")),
                          latest_holidays(_t(spark, tables_dir, "holidays")))
 
 
 def monthly_leave_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active leave days per month, charged to the department the employee was in that day."""
     return monthly_leave_by_dept(latest_leaves(_t(spark, tables_dir, "leaves")),
                                  latest_timeframes(_t(spark, tables_dir, "timeframes")))
 
 
 def message_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat messages with redelivered copies removed, keeping the first received copy."""
     return dedupe_messages(_t(spark, tables_dir, "messages"))
 
 
 def approx_daily_active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of employees sending messages each day."""
     return daily_active_senders(_t(spark, tables_dir, "messages"))
 
 

@@ -70,6 +70,7 @@ def csv_scan(spark: SparkSession, path, schema: T.StructType | str | None = None
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder."""
     return spark.read.parquet(path)
 
 

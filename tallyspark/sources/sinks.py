@@ -19,6 +19,7 @@ CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreT
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet (replacing the folder by default), optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,6 +84,7 @@ def csv_append(df: DataFrame, path: str, header: bool = True) -> str:
 
 
 def parquet_append(df: DataFrame, path: str) -> str:
+    """Append Parquet files; every call adds a new set of files."""
     return write_parquet(df, path, mode="append")
 
 

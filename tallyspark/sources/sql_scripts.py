@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def load_script(path: str) -> str:
+    """The text of a SQL script file, without a trailing semicolon."""
     with open(path, encoding="utf-8") as fh:
         return fh.read().strip().rstrip(";")
 

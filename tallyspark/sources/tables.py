@@ -66,6 +66,7 @@ DECLARED = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a raw table inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

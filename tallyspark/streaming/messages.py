@@ -94,6 +94,7 @@ def flagged_windows_stream(spark: SparkSession, source_dir: str, result_path: st
 
 
 def read_flagged_windows(spark: SparkSession, result_path: str) -> DataFrame:
+    """The maintained hourly table as (window_start, flagged_count)."""
     return spark.read.parquet(result_path).select("window_start", "flagged_count")
 
 
@@ -119,6 +120,7 @@ def leave_status_merge(batch: DataFrame, table_path: str) -> None:
 
 def leave_status_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                         files_per_batch: int | None = None, fmt: str = "parquet") -> None:
+    """Merge every available leave file into the leave table, then stop."""
     reader = spark.readStream.schema(LEAVE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -129,4 +131,5 @@ def leave_status_stream(spark: SparkSession, source_dir: str, table_path: str, c
 
 
 def read_leave_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained leave table."""
     return spark.read.parquet(table_path).select("emp_id", "leave_date", "status", "seq")
