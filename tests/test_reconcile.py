@@ -158,3 +158,13 @@ def test_single_month_runs_match_the_backfill(spark, odd, scratch):
     a = sorted(map(tuple, R.read_monthly_table(spark, f"{scratch}/by_month").collect()), key=str)
     b = sorted(map(tuple, R.read_monthly_table(spark, f"{scratch}/backfill").collect()), key=str)
     assert a == b
+
+
+def test_rerun_replaces_detail_and_summary(spark, odd, scratch):
+    x, y = R.read_ledgers(spark, odd)
+    for _ in range(2):
+        R.run_reconciliation(x, y, f"{scratch}/detail", f"{scratch}/summary")
+    detail = spark.read.parquet(f"{scratch}/detail")
+    assert detail.count() == detail.select(*R.INVOICE_KEY).distinct().count()
+    summary = {r.category: r.invoice_count for r in spark.read.parquet(f"{scratch}/summary").collect()}
+    assert summary == {r.category: r.invoice_count for r in R.category_totals(R.classify_ledgers(x, y)).collect()}
