@@ -256,3 +256,11 @@ def test_export_is_standard_csv(spark, scratch):
             lines += list(pycsv.reader(fh))
     assert sorted(lines) == sorted([["1", 'O"Neil, Jr', "IT"], ["2", "", ""], ["3", " pad ", "Fin"]])
     assert _rows(DP.read_staff_export(spark, f"{scratch}/out")) == _rows(staff)
+
+
+def test_landing_backlog_drains_in_small_batches(spark, scratch):
+    for i in range(3):
+        _write(f"{scratch}/landing/dataset1/f{i}.csv", "Date,Time,State\n2020-04-01,8:00 AM,A\n", mtime=1_600_000_000 + i)
+    copied = CI.landing_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state", files_per_batch=1)
+    assert copied == 3
+    assert sorted(os.listdir(f"{scratch}/bronze/dataset1")) == ["f0.csv", "f1.csv", "f2.csv"]
