@@ -7,9 +7,11 @@ all registers of a band are candidates; the counts of smaller, equal and larger
 the likelihood of each similarity, which drops candidates that cannot be similar enough; the rest
 are compared on their full sets.
 
-Large groups are never paired out.  Equal sets form one class first.  Within a bucket each class
-is compared with the smallest one only; whatever that leaves unconnected is then compared across
-the components that still meet in a bucket, so no link between components is lost.
+Large groups are never paired out.  Equal sets form one class first.  A class leaves when too few
+of its shingles occur in any other candidate for a link to exist.  Within a bucket the rest are
+compared with the class that shares most of its own shingles, which connects nearly all of a
+group; only classes that still belong to different components are then compared with each other,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -185,6 +187,13 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("node").slice(block.first, block.rows), pa.array([raw[s:e] for s, e in zip(cuts, cuts[1:])], pa.binary())], ["node", "members"])
 
 
+def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, members in zip(batch.column("node").to_numpy(), batch.column("members")):
+            hashes = np.frombuffer(members.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
+
+
 def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -218,34 +227,44 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = work.save(texts.mapInArrow(_sketch_batches, "doc_id long, n_shingles long, mark_a long, mark_b long, sketch binary"), "sketches")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    classes = sketched.where(linkable).groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("node"))
-    members = work.save(sketched.where(linkable).join(classes, ["mark_a", "mark_b"])
+    copies = work.save(sketched.where(linkable).groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
+                       .where("n > 1").drop("n"), "copies")
+    members = work.save(sketched.where(linkable).join(copies, ["mark_a", "mark_b"], "left").withColumn("node", F.coalesce("low", "doc_id"))
                         .select("doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.col("sketch")).alias("sketch")), "members")
     nodes = members.where("sketch is not null").select("node", F.col("n_shingles").alias("size"), "sketch")
 
     bands = nodes.select("node", "sketch").mapInArrow(_band_batches, "band long, node long")
-    shared = bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("band", "lead")
+    shared = work.save(bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band"), "shared-bands")
     buckets = work.save(bands.join(shared, "band"), "buckets")
-
-    in_buckets = buckets.select("node").distinct()
-    sets = work.save(texts.withColumnRenamed("doc_id", "node").join(in_buckets, "node").dropDuplicates(["node"])
+    sets = work.save(texts.withColumnRenamed("doc_id", "node").join(buckets.select("node").distinct(), "node").dropDuplicates(["node"])
                      .mapInArrow(_set_batches, "node long, members binary"), "sets")
 
+    unique = (sets.mapInArrow(_member_batches, "shingle long, node long").groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+              .where("n = 1").groupBy("node").agg(F.count("*").alias("unique")))
+    common = (sets.select("node", (F.length("members") / 8).cast("long").alias("size")).join(unique, "node", "left")
+              .select("node", "size", (F.col("size") - F.coalesce("unique", F.lit(0))).alias("common")))
+    hopeful = work.save(common.where(SIMILAR[1] * F.col("common") >= SIMILAR[0] * F.col("size")), "hopeful")
+    entries = buckets.join(hopeful, "node")
+    leads = work.save(entries.groupBy("band").agg(F.max_by("node", F.struct(F.col("common") / F.col("size"), -F.col("node"))).alias("lead"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "leads")
+    entries = work.save(entries.join(leads, "band"), "entries")
+
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         sketch_pairs = _both_sides(pairs, nodes, {"sketch": "sketch", "size": "size"})
-        likely = sketch_pairs.mapInArrow(_likely_batches, "a long, b long").distinct()
+        likely = sketch_pairs.mapInArrow(_likely_batches, "a long, b long")
         return work.save(_both_sides(likely, sets, {"members": "members"}).mapInArrow(_linked_batches, "a long, b long"), name)
 
-    to_lead = confirmed(buckets.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "lead-links")
+    to_lead = confirmed(entries.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "lead-links")
     first = connected_components(to_lead, work, "lead-components")
-    placed = buckets.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_rows = work.save(placed.join(split, "band"), "open-buckets")
-    left, right = (open_rows.where("node <> lead").select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component")]) for side in "ab")
+    placed = work.save(entries.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    split = work.save(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"), "split-bands")
+    left, right = (placed.join(split, "band").where("node <> lead")
+                   .select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "common")]) for side in "ab")
+    most = F.least("common_a", "common_b")
     rest = (left.join(right, "band").where("component_a < component_b")
+            .where(SIMILAR[1] * most >= SIMILAR[0] * (F.col("size_a") + F.col("size_b") - most))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    across = confirmed(rest, "cross-links")
-    components = connected_components(to_lead.union(across), work, "components")
+    components = connected_components(to_lead.union(confirmed(rest, "cross-links")), work, "components")
 
     grouped = (members.select("doc_id", "n_shingles", "node").join(components, "node", "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))

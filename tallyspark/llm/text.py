@@ -74,7 +74,7 @@ def powers(n: int) -> np.ndarray:
     """Powers 0 to n, at least, of the hash base modulo 2^64."""
     global _powers
     if len(_powers) <= n:
-        size = 1 << max(n, BLOCK_BYTES).bit_length()
+        size = (n // BLOCK_BYTES + 1) * BLOCK_BYTES + 1
         steps = np.full(size, _BASE, np.uint64)
         steps[0] = 1
         _powers = np.cumprod(steps, dtype=np.uint64)
@@ -87,7 +87,8 @@ class SpanHasher:
     def __init__(self, data: np.ndarray):
         self.power = powers(len(data))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self.power[:len(data)], out=self.sums[1:])
+        np.multiply(_BYTE_VALUES[data], self.power[:len(data)], out=self.sums[1:])
+        np.cumsum(self.sums[1:], out=self.sums[1:])
         self.top = len(self.power) - 1
         self.scale = np.uint64(pow(_BASE, -self.top, 1 << 64))
 
