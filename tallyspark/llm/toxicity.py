@@ -81,6 +81,17 @@ def present(block: Block, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return pair // len(chosen), pair % len(chosen), 1 + np.log2(times)
 
 
+def text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs, ascending, and the number of texts that hold each."""
+    codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for first in range(0, len(texts), 200):
+        own = [np.unique(grams(block)[1]) for text in texts[first:first + 200] for block in blocks(pa.array([text], pa.string()), len(text) * 4 + 1)]
+        new, n = np.unique(np.concatenate(own), return_counts=True)
+        codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
+    return codes, counts
+
+
 def fit(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
     """Fit weights by gradient descent on the non-negative risk.
 
@@ -89,15 +100,13 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
     """
     if not toxic or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -500.0)
-    counts = []
-    for texts in (toxic, unlabelled):
-        codes = [np.unique(grams(block)[1]) for text in texts for block in blocks(pa.array([text], pa.string()))]
-        counts.append(np.unique(np.concatenate(codes), return_counts=True))
-    (code, n_toxic), (other, n_other) = counts
-    at = np.minimum(np.searchsorted(other, code), len(other) - 1) if len(other) else np.zeros(len(code), np.int64)
-    elsewhere = np.where(other[at] == code, n_other[at], 0) if len(other) else np.zeros(len(code))
+    code, n_toxic = text_counts(toxic)
+    code, n_toxic = code[n_toxic >= MIN_TOXIC_TEXTS], n_toxic[n_toxic >= MIN_TOXIC_TEXTS]
+    elsewhere = np.zeros(len(code))
+    for block in blocks(pa.array(unlabelled, pa.string())):
+        elsewhere += np.bincount(present(block, code)[1], minlength=len(code))
     toxic_rate, base_rate = n_toxic / len(toxic), (elsewhere + 1) / (len(unlabelled) + 1)
-    gain = np.where(n_toxic >= MIN_TOXIC_TEXTS, toxic_rate * np.log(np.maximum(toxic_rate / base_rate, 1e-9)), -1)
+    gain = toxic_rate * np.log(toxic_rate / base_rate)
     best = np.argsort(-gain, kind="stable")[:FEATURES]
     chosen = np.sort(code[best[gain[best] > 0]])
     x = []
