@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Rounds that solve the linear program, and how fast weights react to coverage.
 ROUNDS, STEP = 120, 0.1
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 20
 
 
 def knapsack(lengths: np.ndarray, weights: np.ndarray, capacity: int) -> list[int]:

@@ -27,7 +27,7 @@ from .text import Block, SpanHasher, blocks
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-COUNT_BYTES = 4 << 20
+COUNT_BYTES = 2 << 20
 
 
 def unigram_vocabulary(path: str) -> list[tuple[str, float]]:
