@@ -6,7 +6,6 @@ generation with no Python worker.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +86,14 @@ def file_name_of(path: str | Column) -> Column:
     return F.element_at(F.split(c, "/"), -1)
 
 
+def read_path() -> Column:
+    """The path of the file a row was read from, as listings spell it.
+
+    Spark's file metadata encodes spaces and other characters of names; listings do not.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def dataset_of(path: str | Column, zone: str = "bronze") -> Column:
     """The path segment right after the zone folder (``bronze/<dataset>/<file>``)."""
     c = F.col(path) if isinstance(path, str) else path
@@ -103,8 +110,3 @@ def month_start(date: str | Column) -> Column:
     """The first day of the date's month."""
     c = F.col(date) if isinstance(date, str) else date
     return F.trunc(c, "month")
-
-
-def money(value: str | Decimal) -> Column:
-    """A DECIMAL literal with two places."""
-    return F.lit(Decimal(str(value))).cast("decimal(18,2)")

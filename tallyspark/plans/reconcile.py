@@ -414,8 +414,7 @@ def reconcile_invoices_as_written(spark: SparkSession, tables_dir: str) -> DataF
     x, y = read_ledgers(spark, tables_dir)
     detail = classify_as_written(consolidate_invoices(x), consolidate_invoices(y))
     path = write_csv(detail, f"{new_run_dir(spark, 'reconcile_as_written')}/detail")
-    return (spark.read.option("header", "true").schema("invoice_no string, gstin string, supplier_gstin string, "
-                                                         "invoice_date date, category string").csv(path))
+    return csv_scan(spark, path, "invoice_no string, gstin string, supplier_gstin string, invoice_date date, category string", multi_line=True)
 
 
 def reconcile_category_totals_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,8 +425,7 @@ def reconcile_category_totals_as_written(spark: SparkSession, tables_dir: str) -
     detail_path = write_parquet(classify_as_written(x_inv, y_inv), f"{root}/detail")
     summary = category_totals_as_written(spark.read.parquet(detail_path), x_inv, y_inv)
     path = write_csv(summary, f"{root}/summary")
-    return (spark.read.option("header", "true")
-            .schema("category string, total_amount_x decimal(38,2), total_amount_y decimal(38,2)").csv(path))
+    return csv_scan(spark, path, "category string, total_amount_x decimal(38,2), total_amount_y decimal(38,2)")
 
 
 def ledger_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

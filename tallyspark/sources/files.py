@@ -6,6 +6,7 @@ contents are not read; listing and reading are distributed like any other scan.
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 from urllib.parse import urlparse
 
@@ -19,10 +20,14 @@ CORRUPT = "_corrupt_record"
 # Read options for standard CSV: a quote inside a quoted field is doubled, an unquoted empty
 # field is null and a quoted empty field ("") is the empty string.  Spark's defaults escape
 # with a backslash and use the empty string itself as the null marker, which would turn
-# both empty forms into null.
+# both empty forms into null.  A header that differs from the schema is an error: columns are
+# matched by position, so values would otherwise land in the wrong ones.
 NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {"nullValue": NULL_MARKER, "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false"}
+                    "ignoreTrailingWhiteSpace": "false", "enforceSchema": "false"}
+
+# File streams forget files much older than the newest one they have seen, unless told otherwise.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -105,6 +110,12 @@ def copy_contents(batch: DataFrame, target_root: str) -> DataFrame:
         write, "dataset string, file_name string, bytes bigint")
 
 
-def dataset_root_name(path_col: str = "path") -> F.Column:
-    """The name of the folder holding a file (its dataset)."""
-    return F.element_at(F.split(F.col(path_col), "/"), -2)
+def dataset_root_name(root: str, path_col: str = "path") -> F.Column:
+    """The folder right under ``root`` that holds a file, however deep (its dataset)."""
+    below = F.substring_index(path_col, f"{urlparse(root).path.rstrip('/')}/", -1)
+    return F.element_at(F.split(below, "/"), 1)
+
+
+def literal_path(path: str) -> str:
+    """A path whose name may hold pattern characters, written so that readers take it literally."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

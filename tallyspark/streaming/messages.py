@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.versions import latest_per_key, upsert_latest
+from tallyspark.sources.files import KEEP_OLD_FILES
 from tallyspark.sources.sinks import merge_into_partitions, replace_partitions, write_parquet
 from tallyspark.sources.tables import LEAVE_SCHEMA, MESSAGE_SCHEMA
 
@@ -28,7 +29,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def _message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.format(fmt).load(source_dir)
@@ -66,11 +67,15 @@ def merge_strike_counts(seed: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def flagged_windows(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Hourly counts of distinct accepted flagged messages, keyed by window start."""
+    """Hourly counts of distinct accepted flagged messages, keyed by window start.
+
+    Progress follows the earlier of send and arrival time, so a message with a send time in the
+    future does not make later ones look late.
+    """
     accepted = messages.where(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))
-    deduped = accepted.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["message_id"])
-    flagged = deduped.where(F.col("flagged") == F.lit(True))
-    return (flagged.groupBy(F.window("ts", "1 hour").alias("w"))
+    flagged = accepted.where(F.col("flagged") == F.lit(True)).withColumn("progress", F.least("ts", "received_at"))
+    deduped = flagged.withWatermark("progress", lateness).dropDuplicatesWithinWatermark(["message_id"])
+    return (deduped.groupBy(F.window("ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("flagged_count"))
             .select(F.col("w.start").alias("window_start"), "flagged_count"))
 
@@ -121,7 +126,7 @@ def leave_status_merge(batch: DataFrame, table_path: str) -> None:
 def leave_status_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                         files_per_batch: int | None = None, fmt: str = "parquet") -> None:
     """Merge every available leave file into the leave table, then stop."""
-    reader = spark.readStream.schema(LEAVE_SCHEMA)
+    reader = spark.readStream.schema(LEAVE_SCHEMA).options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     query = (reader.format(fmt).load(source_dir).writeStream

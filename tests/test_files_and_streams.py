@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,27 @@ def test_landing_to_bronze_copies_each_file_once(spark, scratch):
     assert inv == {("dataset2", "feed_20200402_06.csv"): 2, ("dataset2", "feed_20200403_06.csv"): 1}
 
 
+def test_old_and_oddly_named_files_arrive_and_are_cleaned(spark, scratch):
+    landing, bronze = f"{scratch}/landing", f"{scratch}/bronze"
+    line = "2020-04-01,A,100,90,10\n"
+    _write(f"{landing}/dataset2/new.csv", TESTING_HEADER + line)
+    assert CI.landing_to_bronze(spark, landing, bronze, f"{scratch}/state") == 1
+    _write(f"{landing}/dataset2/z z+1.csv", TESTING_HEADER + line * 2, mtime=time.time() - 30 * 86_400)
+    assert CI.landing_to_bronze(spark, landing, bronze, f"{scratch}/state") == 1
+    _write(f"{bronze}/dataset2/2020/feed[1].csv", TESTING_HEADER + line * 3)
+    counts = {(r.dataset, r.file_name): r.row_count for r in CI.bronze_inventory(spark, bronze).collect()}
+    assert counts == {("dataset2", "new.csv"): 1, ("dataset2", "z z+1.csv"): 2, ("dataset2", "feed[1].csv"): 3}
+    assert CI.bronze_to_silver(spark, bronze, f"{scratch}/silver", f"{scratch}/manifest") == 3
+    cleaned = CI.read_silver_csv(spark, f"{scratch}/silver", "dataset2").groupBy("file_name").count().collect()
+    assert {r.file_name: r["count"] for r in cleaned} == {"new.csv": 1, "z z+1.csv": 2, "feed[1].csv": 3}
+
+
+def test_a_reordered_header_is_an_error(spark, scratch):
+    _write(f"{scratch}/swapped.csv", "Date,State,Positive,Negative,TotalSamples\n2020-04-01,A,10,90,100\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        CI.csv_scan(spark, f"{scratch}/swapped.csv", CI.TESTING_SCHEMA).collect()
+
+
 def test_bronze_to_silver_is_incremental(spark, scratch):
     bronze, silver, manifest = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/manifest"
     _write(f"{bronze}/dataset2/a.csv", TESTING_HEADER + '2020-04-01,A ,100,"",\n2020-04-01,B,,NA,3\n')
