@@ -46,6 +46,17 @@ def totals(keys: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.n
     return order, heads, np.add.reduceat(counts[order], heads) if len(heads) else counts[:0]
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as all first bytes, then all second ones, and so on: the first ones hardly change,
+    so the shuffle compresses them away."""
+    return keys.byteswap().view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).reshape(-1).byteswap()
+
+
 def corpus_counts(chunks: DataFrame, keys_of: Callable, bucket_of: Callable, kinds: list[str]) -> DataFrame:
     """Counts over all chunks for the keys of each.
 
@@ -61,7 +72,7 @@ def corpus_counts(chunks: DataFrame, keys_of: Callable, bucket_of: Callable, kin
         parts = list(zip(cuts, cuts[1:]))
         return pa.table({
             "bucket": pa.array(buckets[heads], pa.int32()), "chunk": pa.array([table.column("chunk")[0].as_py()] * len(parts), pa.int32()),
-            "keys": pa.array([b"".join(k[s:e].tobytes() for k in keys) for s, e in parts], pa.binary()),
+            "keys": pa.array([b"".join(packed(k[s:e]) for k in keys) for s, e in parts], pa.binary()),
             "counts": pa.array([counts[s:e].astype(np.int64).tobytes() for s, e in parts], pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -70,8 +81,9 @@ def corpus_counts(chunks: DataFrame, keys_of: Callable, bucket_of: Callable, kin
         for raw, own in zip(table.column("keys").to_pylist(), counts):
             place = 0
             for column, kind in zip(columns, kinds):
-                column.append(np.frombuffer(raw, kind, len(own), place))
-                place += column[-1].nbytes
+                end = place + len(own) * np.dtype(kind).itemsize
+                column.append(unpacked(raw[place:end], kind))
+                place = end
         order, heads, sums = totals([np.concatenate(c) for c in columns], np.concatenate(counts))
         answer = np.empty(len(order), np.int64)
         answer[order] = np.repeat(sums, np.diff(np.append(heads, len(order))))

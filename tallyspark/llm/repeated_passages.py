@@ -2,7 +2,7 @@
 
 Every byte position starts a suffix; a passage repeats when two suffixes agree on their first 200
 bytes.  Only suffixes that can have such a partner are sorted: each window of 200 bytes is known by
-its smallest 32-byte run (by hash), equal windows have equal smallest runs, and a run that occurs
+its smallest 64-byte run (by hash), equal windows have equal smallest runs, and a run that occurs
 once in the corpus rules its windows out.  Splitters sampled from the rest cut the suffix order
 into ranges by leading bytes; each range is sorted by leading bytes, ties by the next key, a hash of
 all 200 bytes.  Equal passages are neighbours then, and they never lie on both sides of a boundary,
@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .exchange import BUCKET_KEYS, answers, corpus_counts, in_chunks, totals
+from .exchange import BUCKET_KEYS, answers, corpus_counts, totals
 from .storage import Workspace
 from .text import Block, SpanHasher, blocks
 
-PASSAGE, RUN = 200, 32
+PASSAGE, RUN = 200, 64
 WIDTH = PASSAGE - RUN + 1
-#: Suffixes looked at to choose the splitters, on average.
-SAMPLED = 50_000
+#: Text of a chunk on average; its suffixes take many times that in a Python worker.
+CHUNK_BYTES = 512 << 10
+#: Text looked at, and suffixes kept of it, to choose the splitters.
+SAMPLED_BYTES, SAMPLED = 32 << 20, 50_000
 FAR = np.uint64(2**64 - 1)
 
 
@@ -120,9 +122,21 @@ def _removed(table: pa.Table, found: pa.Table) -> pa.Table:
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+def _together(chosen: DataFrame, work: Workspace, n_bytes: int) -> DataFrame:
+    """Deal rows to chunks by their smallest repeated run, so that most copies meet in one chunk and
+    it sends their common suffixes once.  A run with more text than a chunk holds is spread."""
+    rows = chosen.withColumn("lowest", F.array_min("runs"))
+    crowded = work.save(rows.groupBy("lowest").agg(F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES).alias("parts")).where("parts > 1"), "crowded-runs")
+    part = F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
+    return (rows.join(crowded, "lowest", "left")
+            .withColumn("chunk", F.pmod(F.xxhash64("lowest", part), F.lit(n_bytes // CHUNK_BYTES + 1)).cast("int")).drop("lowest", "parts"))
+
+
 def _splitters(chunks: DataFrame, n_suffixes: int) -> np.ndarray:
     """Leading bytes and hashes that cut the suffixes into ranges of about BUCKET_KEYS."""
-    share = np.uint64(min(SAMPLED / max(n_suffixes, 1), 1) * (2**64 - 2**12))
+    every = n_suffixes // SAMPLED_BYTES + 1
+    share = np.uint64(min(SAMPLED * every / max(n_suffixes, 1), 1) * (2**64 - 2**12))
+    chunks = chunks.where(F.pmod(F.xxhash64("row"), F.lit(every)) == 0)
 
     def sample(table: pa.Table) -> pa.Table:
         own = Suffixes(table)
@@ -156,9 +170,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     by_row = runs.join(repeated, "run").join(copies.where("not stands"), "row", "left_anti").groupBy("row").agg(F.collect_list("run").alias("runs"))
     chosen = work.save(texts.select("row", "text").join(by_row, "row"), "candidates")
     work.drop("texts", "runs", "repeated-runs")
-    chunks = in_chunks(chosen)
-
     n_suffixes = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = _together(chosen, work, n_suffixes)
     splitters = _splitters(chunks, n_suffixes)
 
     def range_of(keys: list[np.ndarray]) -> np.ndarray:

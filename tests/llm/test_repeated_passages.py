@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
-from tallyspark.llm import exchange, repeated_passages as passages
+from tallyspark.llm import repeated_passages as passages
 
 SCHEMA = "doc_id long, text string, row string, n int"
 
@@ -26,7 +26,7 @@ def expected(texts: list[str | None]) -> list[tuple]:
 
 
 def test_matches_a_dictionary_of_all_passages(spark, monkeypatch):
-    monkeypatch.setattr(exchange, "CHUNK_BYTES", 4_000)
+    monkeypatch.setattr(passages, "CHUNK_BYTES", 4_000)
     monkeypatch.setattr(passages, "BUCKET_KEYS", 3_000)
     rng = random.Random(11)
 
