@@ -10,8 +10,9 @@ are compared on their full sets.
 Large groups are never paired out.  Equal sets form one class first.  A class leaves when too few
 of its shingles occur in any other candidate for a link to exist.  Within a bucket the rest are
 compared with the class that shares most of its own shingles, which connects nearly all of a
-group; only classes that still belong to different components are then compared with each other,
-so no link between components is lost.
+group.  Classes that still belong to different components are then compared with each other, unless
+what each shares with that leading class shows that they cannot be linked: two classes share at most
+the smaller of their parts inside the leading class and the smaller of their parts outside it.
 """
 
 from __future__ import annotations
@@ -194,16 +195,17 @@ def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
 
 
-def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        shared, linked = [], []
         for a, b in zip(batch.column("members_a"), batch.column("members_b")):
             a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
             both = np.concatenate([a, b])
             both.sort(kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(SIMILAR[1] * shared >= SIMILAR[0] * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            shared.append(int((both[1:] == both[:-1]).sum()))
+            linked.append(SIMILAR[1] * shared[-1] >= SIMILAR[0] * (len(both) - shared[-1]))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(linked, pa.bool_())],
+                                         ["a", "b", "shared", "linked"])
 
 
 def _both_sides(pairs: DataFrame, table: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -249,22 +251,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                       .where("n > 1").drop("n"), "leads")
     entries = work.save(entries.join(leads, "band"), "entries")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
         sketch_pairs = _both_sides(pairs, nodes, {"sketch": "sketch", "size": "size"})
         likely = sketch_pairs.mapInArrow(_likely_batches, "a long, b long")
-        return work.save(_both_sides(likely, sets, {"members": "members"}).mapInArrow(_linked_batches, "a long, b long"), name)
+        return work.save(_both_sides(likely, sets, {"members": "members"}).mapInArrow(_compared_batches, "a long, b long, shared long, linked boolean"), name)
 
-    to_lead = confirmed(entries.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "lead-links")
+    with_lead = compared(entries.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "lead-pairs")
+    to_lead = with_lead.where("linked").select("a", "b")
     first = connected_components(to_lead, work, "lead-components")
-    placed = work.save(entries.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    inside = with_lead.select(F.col("a").alias("lead"), F.col("b").alias("node"), F.col("shared").alias("inside"))
+    placed = work.save(entries.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                       .join(inside, ["lead", "node"], "left"), "placed")
     split = work.save(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"), "split-bands")
     left, right = (placed.join(split, "band").where("node <> lead")
-                   .select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "common")]) for side in "ab")
-    most = F.least("common_a", "common_b")
+                   .select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "common", "inside")]) for side in "ab")
+    outside = F.least(F.col("common_a") - F.col("inside_a"), F.col("common_b") - F.col("inside_b"))
+    most = (F.when(F.col("inside_a").isNull() | F.col("inside_b").isNull(), F.least("common_a", "common_b"))
+            .otherwise(F.least("inside_a", "inside_b") + outside))
     rest = (left.join(right, "band").where("component_a < component_b")
             .where(SIMILAR[1] * most >= SIMILAR[0] * (F.col("size_a") + F.col("size_b") - most))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    components = connected_components(to_lead.union(confirmed(rest, "cross-links")), work, "components")
+    components = connected_components(to_lead.union(compared(rest, "cross-pairs").where("linked").select("a", "b")), work, "components")
 
     grouped = (members.select("doc_id", "n_shingles", "node").join(components, "node", "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
