@@ -11,8 +11,9 @@ Large groups are never paired out.  Equal sets form one class first.  A class le
 of its shingles occur in any other candidate for a link to exist.  Within a bucket the rest are
 compared with the class that shares most of its own shingles, which connects nearly all of a
 group.  Classes that still belong to different components are then compared with each other, unless
-what each shares with that leading class shows that they cannot be linked: two classes share at most
-the smaller of their parts inside the leading class and the smaller of their parts outside it.
+what each shares with that leading class shows that they cannot be linked: in every range of hashes,
+two classes share at most the smaller of their parts inside the leading class, and over all ranges at
+most the smaller of their parts outside it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 SCALE_BASE, SCALE_RATE = 1.001, 20.0
 #: A candidate goes when its best similarity is e^18 times as likely as any at the threshold.
 LIKELIHOOD_MARGIN = 18.0
+#: Ranges of hashes in which shared shingles are counted apart; more ranges rule out more pairs.
+RANGE_BITS = 4
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _WORD_FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64) * _GOLD) | np.uint64(1)
@@ -202,9 +205,10 @@ def _compared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
             both = np.concatenate([a, b])
             both.sort(kind="stable")
-            shared.append(int((both[1:] == both[:-1]).sum()))
-            linked.append(SIMILAR[1] * shared[-1] >= SIMILAR[0] * (len(both) - shared[-1]))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(linked, pa.bool_())],
+            same = both[1:][both[1:] == both[:-1]]
+            shared.append(np.bincount((same >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS))
+            linked.append(SIMILAR[1] * len(same) >= SIMILAR[0] * (len(both) - len(same)))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.list_(pa.int64())), pa.array(linked, pa.bool_())],
                                          ["a", "b", "shared", "linked"])
 
 
@@ -254,22 +258,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         sketch_pairs = _both_sides(pairs, nodes, {"sketch": "sketch", "size": "size"})
         likely = sketch_pairs.mapInArrow(_likely_batches, "a long, b long")
-        return work.save(_both_sides(likely, sets, {"members": "members"}).mapInArrow(_compared_batches, "a long, b long, shared long, linked boolean"), name)
+        return work.save(_both_sides(likely, sets, {"members": "members"}).mapInArrow(_compared_batches, "a long, b long, shared array<long>, linked boolean"), name)
 
     with_lead = compared(entries.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "lead-pairs")
     to_lead = with_lead.where("linked").select("a", "b")
     first = connected_components(to_lead, work, "lead-components")
-    inside = with_lead.select(F.col("a").alias("lead"), F.col("b").alias("node"), F.col("shared").alias("inside"))
+    inside = with_lead.select(F.col("a").alias("lead"), F.col("b").alias("node"), F.col("shared").alias("inside"),
+                              F.aggregate("shared", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_inside"))
     placed = work.save(entries.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                       .join(inside, ["lead", "node"], "left"), "placed")
+                       .join(inside, ["lead", "node"], "left").withColumn("outside", F.col("common") - F.col("n_inside")), "placed")
     split = work.save(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"), "split-bands")
     left, right = (placed.join(split, "band").where("node <> lead")
-                   .select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "common", "inside")]) for side in "ab")
-    outside = F.least(F.col("common_a") - F.col("inside_a"), F.col("common_b") - F.col("inside_b"))
-    most = (F.when(F.col("inside_a").isNull() | F.col("inside_b").isNull(), F.least("common_a", "common_b"))
-            .otherwise(F.least("inside_a", "inside_b") + outside))
-    rest = (left.join(right, "band").where("component_a < component_b")
-            .where(SIMILAR[1] * most >= SIMILAR[0] * (F.col("size_a") + F.col("size_b") - most))
+                   .select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "common", "inside", "n_inside", "outside")]) for side in "ab")
+    known = F.col("inside_a").isNotNull() & F.col("inside_b").isNotNull()
+    outside = F.least("outside_a", "outside_b")
+    by_range = sum(F.least(F.col("inside_a")[i], F.col("inside_b")[i]) for i in range(1 << RANGE_BITS))
+
+    def enough(shared):
+        return sum(SIMILAR) * shared >= SIMILAR[0] * (F.col("size_a") + F.col("size_b"))
+
+    # The cheap bounds come first: they spare most pairs the sum over all ranges.
+    rest = (left.join(right, "band").where("component_a < component_b").where(enough(F.least("common_a", "common_b")))
+            .where(~known | enough(F.least("n_inside_a", "n_inside_b") + outside)).where(~known | enough(by_range + outside))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     components = connected_components(to_lead.union(compared(rest, "cross-pairs").where("linked").select("a", "b")), work, "components")
 

@@ -47,6 +47,8 @@ def test_groups_match_all_pairs_comparison(spark):
     texts += [" ".join(shared + [f"own{i}-{j}" for j in range(30)]) for i in range(40)]
     chain = [f"c{i}" for i in range(100)]
     texts += [" ".join(chain[i:] + [f"d{j}" for j in range(i)]) for i in range(0, 60, 6)]
+    crowd = [f"crowd{i}" for i in range(120)]
+    texts += [" ".join(edited(rng, crowd, rng.randrange(1, 6))) for _ in range(80)]
     rng.shuffle(texts)
     rows = [(i * 3 + 1, text, 7, "clash") for i, text in enumerate(texts)]
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
