@@ -368,9 +368,15 @@ def upsert_months(x_lines: DataFrame, y_lines: DataFrame, table_path: str, month
     """Merge the classification of some months into the detail table, replacing only those months.
 
     Dynamic partition overwrite swaps whole month folders in at job commit, so a run that
-    stops midway leaves every month either as it was or fully replaced.
+    stops midway leaves every month either as it was or fully replaced.  Each chosen month
+    also gets one row without a category, so that a month whose invoices are all gone loses
+    its earlier rows; :func:`read_monthly_table` leaves these rows out.
     """
-    replace_partitions(classify_months(x_lines, y_lines, months, tolerance), table_path, ["invoice_month"])
+    rows = classify_months(x_lines, y_lines, months, tolerance)
+    if months is not None:
+        marks = x_lines.sparkSession.createDataFrame([(str(m),) for m in months], "invoice_month string")
+        rows = rows.unionByName(marks.select(F.col("invoice_month").cast("date")), allowMissingColumns=True)
+    replace_partitions(rows, table_path, ["invoice_month"])
 
 
 def upsert_month(x_lines: DataFrame, y_lines: DataFrame, month_first_day, table_path: str,
@@ -388,7 +394,7 @@ def invoice_months(x_lines: DataFrame, y_lines: DataFrame) -> DataFrame:
 
 def read_monthly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The monthly detail table with its partition column typed as a date."""
-    t = spark.read.parquet(table_path)
+    t = spark.read.parquet(table_path).where(F.col("category").isNotNull())
     return t.select(F.col("invoice_month").cast("date").alias("invoice_month"), *INVOICE_KEY, "category",
                     "total_amount_x", "total_amount_y")
 
@@ -516,20 +522,17 @@ def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 
 def reconcile_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill a persistent detail table with every invoice month, then rerun single months.
+    """Reconcile one invoice month after the other into a persistent detail table.
 
-    The backfill classifies all months in one pass (months are independent, so this equals
-    running each month); the newest and the oldest month are then run again on their own,
-    as the monthly schedule does, and leave the table unchanged.
+    The oldest and the newest month are then run again, which leaves the table unchanged.
     """
     x, y = read_ledgers(spark, tables_dir)
     table = f"{new_run_dir(spark, 'reconcile_monthly')}/detail"
-    upsert_months(x, y, table)
-    bounds = spark.read.parquet(table).agg(F.min("invoice_month").alias("lo"), F.max("invoice_month").alias("hi")).first()
-    if bounds["lo"] is None:
+    months = [r.invoice_month for r in invoice_months(x, y).orderBy("invoice_month").collect()]
+    if not months:
         return classify_months(x, y)
-    for m in {bounds["hi"], bounds["lo"]}:
-        upsert_month(x, y, m, table)
+    for month in [*months, months[0], months[-1]]:
+        upsert_month(x, y, month, table)
     return read_monthly_table(spark, table)
 
 

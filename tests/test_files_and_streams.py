@@ -136,6 +136,8 @@ def test_leader_stream_one_file_per_batch_with_late_file(spark, scratch):
                    (dt.date(2020, 4, 2), "B"), (dt.date(2020, 4, 2), "D")]
     batch = C.top_positivity_states(CI.csv_scan(spark, src, CI.TESTING_SCHEMA))
     assert _rows(batch) == got
+    CS.merge_leaders(CI.csv_scan(spark, f"{src}/f3.csv", CI.TESTING_SCHEMA), 2, f"{scratch}/leaders")  # runs again
+    assert _rows(CS.read_leaders(spark, f"{scratch}/leaders")) == got
 
 
 def _messages(spark, rows):

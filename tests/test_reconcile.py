@@ -160,6 +160,15 @@ def test_single_month_runs_match_the_backfill(spark, odd, scratch):
     assert a == b
 
 
+def test_month_without_invoices_loses_its_rows(spark, odd, scratch):
+    x, y = R.read_ledgers(spark, odd)
+    first, second = [r[0] for r in R.invoice_months(x, y).orderBy("invoice_month").limit(2).collect()]
+    for month in (first, second):
+        R.upsert_month(x, y, month, scratch)
+    R.upsert_month(x.limit(0), y.limit(0), first, scratch)
+    assert {r.invoice_month for r in R.read_monthly_table(spark, scratch).collect()} == {second}
+
+
 def test_rerun_replaces_detail_and_summary(spark, odd, scratch):
     x, y = R.read_ledgers(spark, odd)
     for _ in range(2):
