@@ -95,8 +95,8 @@ def text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fit(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
     """Fit weights by gradient descent on the non-negative risk.
 
-    If more of the unlabelled texts than the class prior allows would reach THRESHOLD, all scores
-    are lowered until the share fits.
+    ``prior`` is the toxic share of the unlabelled texts.  If it is too low, the surplus is learned
+    as harmless.
     """
     if not toxic or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -500.0)
@@ -116,9 +116,7 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
             row, gram, amount = present(block, chosen)
             matrix[block.first + row, gram] = amount
         x.append(matrix)
-    weights, bias = _descend(*x, prior)
-    bias -= max(0.0, float(np.quantile(x[1] @ weights + bias, 1 - prior)) - np.log(THRESHOLD / (1 - THRESHOLD)))
-    return ToxicityModel(chosen, weights, bias)
+    return ToxicityModel(chosen, *_descend(*x, prior))
 
 
 def _descend(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -148,10 +146,10 @@ def held_out(doc_id) -> F.Column:
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on documents that are not held out.
 
-    Toxic examples are documents whose ``labels.toxic`` is 1; the unlabelled ones are drawn from
-    all documents.  The class prior is the share of toxic rows among the labels.  At most
-    TOXIC_SAMPLE and UNLABELLED_SAMPLE texts reach the driver.  Without toxic examples every score
-    is 0.
+    Toxic examples are documents whose ``labels.toxic`` is 1.  The unlabelled ones are drawn from all
+    documents with a label, whatever it says: only of these is the toxic share, the class prior,
+    known.  Among other documents toxic text may be more or less common.  At most TOXIC_SAMPLE and
+    UNLABELLED_SAMPLE texts reach the driver.  Without toxic examples every score is 0.
     """
     open_labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     prior = open_labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
@@ -162,8 +160,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
         return [r.text or "" for r in sorted(rows, key=lambda r: r.doc_id)]
 
-    everything = documents.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return fit(sample(open_labels.where("toxic = 1"), TOXIC_SAMPLE), sample(everything, UNLABELLED_SAMPLE), prior)
+    return fit(sample(open_labels.where("toxic = 1"), TOXIC_SAMPLE), sample(open_labels, UNLABELLED_SAMPLE), prior)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:

@@ -42,6 +42,27 @@ def test_stems_are_learned_from_toxic_and_unlabelled_texts(spark):
     assert len(wrong) <= 9
 
 
+def test_toxic_text_may_be_more_common_than_among_labels(spark):
+    """Made-up texts: a tenth of the labels are toxic, but four tenths of the documents; a sixth of all is one toxic text."""
+    rng = random.Random(3)
+    plain = [f"{a}{b}{c}" for a in ("lor", "mip", "dol", "set") for b in "aeiou" for c in ("nt", "mus", "ra")]
+
+    def text(toxic):
+        words = [rng.choice(plain) for _ in range(60)]
+        for _ in range(4 * toxic):
+            words[rng.randrange(60)] = f"grumb{rng.choice(plain)}"
+        return " ".join(words)
+
+    toxic = {i: i % 10 == 0 if i < 800 else i % 5 < 3 for i in range(2000)}
+    copied = " ".join(["grumblont"] * 30)
+    rows = [(i, copied if i >= 800 and i % 5 == 0 else text(toxic[i]), "", 1) for i in toxic]
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(800)], "doc_id long, toxic int")
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    found = {r.doc_id: r.toxicity >= 0.3 for r in with_toxicity(documents, train(documents, labels)).collect()}
+    missed, wrong = (sum(found[i] != toxic[i] for i in toxic if toxic[i] == kind) for kind in (True, False))
+    assert missed <= 0.03 * sum(toxic.values()) and wrong <= 20
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     documents = spark.createDataFrame([(1, "a word", "", 0)], DOCUMENTS)
     model = train(documents, spark.createDataFrame([], "doc_id long, toxic int"))
