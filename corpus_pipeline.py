@@ -27,14 +27,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows that repeat an id count as one."""
-    return without(docs, near_duplicates(docs).where("not kept"), "copies")
+    """One row of each group: that with the smallest id, or any of several with it."""
+    work = Workspace(spark, "corpus-pipeline")
+    rows, number = numbered(docs, work)
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    groups = work.save(groups.select(F.col("doc_id").alias(number), "component_id"), "groups")
+    large = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = work.save(groups.join(large, "component_id").join(rows.select(number, "doc_id"), number), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number].alias(number))
+    return without(rows, members.join(first, number, "left_anti"), number, work)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    overlap = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, overlap.where("contaminated"), "contaminated")
+    work = Workspace(spark, "corpus-pipeline")
+    rows, number = numbered(docs, work)
+    overlap = benchmark_overlap(rows.select(F.col(number).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(rows, overlap.where("contaminated").select(F.col("doc_id").alias(number)), number, work)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +70,17 @@ STAGES = [
 ]
 
 
-def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` less those whose id is in ``rejected``; the ids are stored first, so that Spark
-    knows how many there are when it plans the join."""
-    ids = Workspace(docs.sparkSession, "corpus-pipeline").save(rejected.select("doc_id").distinct(), name)
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame, work: Workspace) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the name of that column.  Ids can be null or repeat,
+    so they cannot tell rows apart.  The numbers are stored, so that every later read sees the same."""
+    name = "_".join(["row", *docs.columns])
+    return work.save(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
+def without(rows: DataFrame, rejected: DataFrame, number: str, work: Workspace) -> DataFrame:
+    """``rows`` less those whose number is in ``rejected``, and without the numbers; the rejected ones
+    are stored first, so that Spark knows how many there are when it plans the join."""
+    return rows.join(work.save(rejected.select(number), "rejected"), number, "left_anti").drop(number)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,3 +39,22 @@ def test_each_stage_takes_effect(spark, scratch):
 
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == clean
+
+
+def test_rows_without_or_with_repeated_ids_are_told_apart(spark, scratch):
+    rng = random.Random(10)
+
+    def text(n=60):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+
+    exam, copied, clean, other = text(20), text(), text(), text()
+    spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    schema = "doc_id long, text string"
+
+    copies = spark.createDataFrame([(None, copied), (7, copied), (7, copied), (7, clean), (9, copied), (None, other), (None, other), (None, None)], schema)
+    left = corpus_pipeline.drop_near_duplicates(spark, copies, scratch)
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([(7, copied), (7, clean), (None, other), (None, None)], schema).collect()))
+
+    exams = spark.createDataFrame([(None, f"{text(20)} {exam}"), (3, f"{text(20)} {exam}"), (3, clean), (None, other)], schema)
+    left = corpus_pipeline.drop_contaminated(spark, exams, scratch)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(3, clean), (None, other)}
