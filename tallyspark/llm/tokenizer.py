@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import tiktoken
@@ -19,15 +19,21 @@ WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0
 
 @lru_cache(maxsize=2)
 def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a ``tokenizers`` JSON file; special tokens are plain text."""
+    """The byte-level BPE vocabulary of a ``tokenizers`` JSON file; added tokens have their own ids.
+
+    An added token that takes in white space or stands only as a whole word is an error.
+    """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {token["id"] for token in model.get("added_tokens", [])}
+    added = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
+    for token in model.get("added_tokens", []):
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or any(c.isspace() for c in token["content"]):
+            raise ValueError(f"{path}: added token {token['content']!r} is of a kind that is not supported")
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in added.values()}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def encode_rows(encoding: tiktoken.Encoding, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +57,9 @@ def encode_rows(encoding: tiktoken.Encoding, block: Block) -> tuple[np.ndarray,
     ends = np.append(starts[1:], len(data))[:len(starts)]
     _, first, part = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    ids = [encoding.encode_ordinary(raw[s:e].decode("utf-8", "replace")) for s, e in zip(starts[first].tolist(), ends[first].tolist())]
+    has_added = any(token.encode() in raw for token in encoding.special_tokens_set)
+    encode = partial(encoding.encode, allowed_special="all") if has_added else encoding.encode_ordinary
+    ids = [encode(raw[s:e].decode("utf-8", "replace")) for s, e in zip(starts[first].tolist(), ends[first].tolist())]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter((i for part_ids in ids for i in part_ids), np.uint32, int(sizes.sum()))
     begin, counts = (np.cumsum(sizes) - sizes)[part], sizes[part]

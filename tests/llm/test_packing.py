@@ -31,7 +31,6 @@ def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(spark, vocabulary):
     texts += ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.choice([3, 30, 900]))) for _ in range(150)]
     rows = [(i, text, "clash", 3) for i, text in enumerate(texts)] + [(1, "", "clash", 3)]
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     found = pack(token_pieces(spark.createDataFrame(rows, SCHEMA), vocabulary)).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in found:
