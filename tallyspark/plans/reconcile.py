@@ -313,7 +313,7 @@ def load_ledger_csv(spark: SparkSession, csv_path: str, table_path: str) -> tupl
     a quoted empty field is an empty string.  One scan writes every record under a
     ``malformed`` partition, so malformed records are kept and reported, never dropped.
     """
-    raw = csv_scan(spark, csv_path, LEDGER_SCHEMA, header=True, keep_corrupt=True)
+    raw = csv_scan(spark, csv_path, LEDGER_SCHEMA, header=True, keep_corrupt=True, multi_line=True)
     flagged = raw.select(*LINE_COLUMNS, CORRUPT, F.col(CORRUPT).isNotNull().alias("malformed"))
     write_parquet(flagged, table_path, partition_by=["malformed"])
     stored = spark.read.parquet(table_path).withColumn("malformed", F.col("malformed").cast("boolean"))

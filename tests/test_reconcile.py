@@ -177,3 +177,9 @@ def test_rerun_replaces_detail_and_summary(spark, odd, scratch):
     assert detail.count() == detail.select(*R.INVOICE_KEY).distinct().count()
     summary = {r.category: r.invoice_count for r in spark.read.parquet(f"{scratch}/summary").collect()}
     assert summary == {r.category: r.invoice_count for r in R.category_totals(R.classify_ledgers(x, y)).collect()}
+
+
+def test_line_break_in_ledger_csv_is_part_of_the_value(spark, scratch):
+    R.write_ledger_csv(_lines(spark, [("A\n1", "2024-01-05", "10", "1"), ("A2", None, None, None)]), f"{scratch}/csv")
+    found, malformed = R.load_ledger_csv(spark, f"{scratch}/csv", f"{scratch}/table")
+    assert {r.invoice_no for r in found.collect()} == {"A\n1", "A2"} and malformed.count() == 0
