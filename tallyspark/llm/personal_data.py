@@ -197,6 +197,9 @@ def listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of the whole documents table, with counts and a digest of the fixed kinds."""
     found = personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[count(kind) for kind in BASE_KINDS], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

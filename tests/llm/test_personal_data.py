@@ -5,12 +5,14 @@ All addresses, numbers and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.personal_data import BASE_KINDS, KINDS, estimate_reliability, masked, personal_data
+from tallyspark.llm.personal_data import BASE_KINDS, KINDS, estimate_reliability, masked, personal_data, personal_data_spans
 
 SCHEMA = "doc_id long, text string, spans string, base int"
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -48,6 +50,20 @@ def test_fixed_kinds_match_plain_regular_expressions(spark):
         assert [tuple(s) for s in r.spans if s.kind < len(BASE_KINDS)] == expected(texts[r.doc_id])
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_counts_and_digest_over_whole_tables(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
+    wanted = []
+    for r in rows:
+        base = expected(r.text)
+        counts = [sum(kind == k for _, kind, _ in base) for k in range(len(BASE_KINDS))]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in base)
+        wanted.append((r.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    found = personal_data_spans(spark, tables).drop("spans").collect()
+    assert sorted(map(tuple, found)) == sorted(wanted)
+
+
 def test_credentials_are_learned_and_masked(spark):
     rng = random.Random(7)
     rows = []
