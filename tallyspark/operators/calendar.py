@@ -39,6 +39,55 @@ def on_working_day(df: DataFrame, date_col: str, holiday_dates: DataFrame) -> Da
             .join(holidays, F.col(date_col) == F.col("_hday"), "left_anti"))
 
 
+def with_working_day_number(df: DataFrame, date_col: str, holiday_dates: DataFrame, out: str) -> DataFrame:
+    """Number each working day so that the next working day has the next number.
+
+    Weekdays are counted by arithmetic and the holidays up to the date are taken off, so no calendar
+    has to span the dates of the data.  The holidays, at most one for each day of their years, reach
+    the tasks as one sorted array.
+    """
+    weekday_holidays = holiday_dates.where(is_weekday("holiday_date"))
+    dates = weekday_holidays.agg(F.sort_array(F.collect_set("holiday_date")).alias("dates")).scalar()
+    since_monday = F.datediff(date_col, F.lit("1970-01-05").cast("date"))
+    weekdays = F.floor(since_monday / 7) * 5 + F.pmod(since_monday, F.lit(7))
+    before = F.size(F.filter("_dates", lambda holiday: holiday <= F.col(date_col)))
+    return df.withColumn("_dates", dates).withColumn(out, weekdays - before).drop("_dates")
+
+
+def runs_of_days(days: DataFrame, key: str, date_col: str, number: str) -> DataFrame:
+    """Merge the days of each key whose numbers follow each other without a gap.
+
+    ``days`` holds a key, date and ``number`` once.  Within a run the number minus the row's rank stays the
+    same, which makes runs groups of an ordinary aggregation.  Returns ``key``, ``first_day``,
+    ``last_day`` and ``days``.
+    """
+    order = Window.partitionBy(key).orderBy(number)
+    return (days.withColumn("_run", F.col(number) - F.row_number().over(order)).groupBy(key, "_run")
+            .agg(F.min(date_col).alias("first_day"), F.max(date_col).alias("last_day"), F.count(F.lit(1)).alias("days"))
+            .drop("_run"))
+
+
+def daily_members(periods: DataFrame, group: str, first: dt.date, last: dt.date, start: str = "start_date",
+                  end: str = "end_date") -> DataFrame:
+    """How many periods of each group cover each day from ``first`` to ``last``; days without any are left out.
+
+    A sweep over the days on which a period starts or ends: changes are added up per group and day,
+    a running sum gives the members from then on, and only then is each stretch spread over its
+    days.  The work grows with the changes and the result, not with members times days.  A null
+    group is a group.  Returns ``group``, ``day`` and ``members``.
+    """
+    first_day, last_day = F.lit(first), F.lit(last)
+    within = periods.where((F.col(start) <= last_day) & (F.col(end).isNull() | (F.col(end) > F.greatest(first_day, F.col(start)))))
+    starts = within.select(group, F.greatest(F.col(start), first_day).alias("day"), F.lit(1).alias("_change"))
+    ends = within.where(F.col(end) <= last_day).select(group, F.col(end).alias("day"), F.lit(-1).alias("_change"))
+    changes = starts.unionByName(ends).groupBy(group, "day").agg(F.sum("_change").alias("_change"))
+    order = Window.partitionBy(group).orderBy("day")
+    stretches = changes.select(group, "day", F.sum("_change").over(order).alias("members"),
+                               F.coalesce(F.date_sub(F.lead("day").over(order), 1), last_day).alias("_until"))
+    return (stretches.where(F.col("members") > 0)
+            .select(group, F.explode(F.sequence("day", "_until")).alias("day"), "members"))
+
+
 def periods_from_starts(versions: DataFrame, key: str, start: str, end: str = "end_date") -> DataFrame:
     """Close each period where the next one of the same key begins (half-open periods).
 

@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators.changes import extract_changes
 from tallyspark.operators.cleaning import filter_equals
 from tallyspark.plans.covid import label_variants
 from tallyspark.session import new_run_dir
@@ -112,6 +113,14 @@ def staff_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(written,)], "rows_written bigint")
 
 
+def staff_extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed since yesterday's extract, so that consumers need not reload everything."""
+    today, before = (read_table(spark, tables_dir, name).select(*STAFF_COLUMNS) for name in ("staff_directory", "staff_previous"))
+    path = f"{new_run_dir(spark, 'staff_changes')}/changes"
+    write_parquet(extract_changes(today, before), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 DEPARTMENT_COUNTS_SQL = "SELECT dept, COUNT(*) AS staff_count FROM staff_directory GROUP BY dept"
@@ -129,3 +138,8 @@ SELECT id, COUNT(*) AS rows, COUNT(DISTINCT (name, dept)) AS versions FROM staff
 WHERE id IS NOT NULL GROUP BY id HAVING COUNT(DISTINCT (name, dept)) >= 2"""
 
 STAFF_EXPORT_COUNT_SQL = "SELECT COUNT(*) AS rows_written FROM staff_directory"
+
+STAFF_EXTRACT_CHANGES_SQL = """
+WITH signed AS (SELECT id, name, dept, 1 AS n FROM staff_directory UNION ALL SELECT id, name, dept, -1 FROM staff_previous)
+SELECT id, name, dept, CASE WHEN SUM(n) > 0 THEN 'added' ELSE 'removed' END AS change, abs(SUM(n)) AS copies
+FROM signed GROUP BY id, name, dept HAVING SUM(n) <> 0"""

@@ -22,6 +22,7 @@ from tallyspark.operators.calendar import (as_of_lookup, date_range, on_working_
                                            periods_from_starts, working_days)
 from tallyspark.operators.versions import earliest_per_key, latest_per_key, upsert_latest
 from tallyspark.session import new_run_dir
+from tallyspark.sources.run_tables import RunTables
 from tallyspark.sources.sinks import replace_partitions, write_parquet
 from tallyspark.sources.tables import read_table
 
@@ -78,29 +79,30 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def load_versioned(incoming: DataFrame, table_path: str, keys: Sequence[str], order: Sequence[str],
                    carry: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
-    """Upsert ``incoming`` into the Parquet table at ``table_path`` and return the stored rows.
+    """Upsert ``incoming`` into the table at ``table_path`` and return the stored rows.
 
-    With ``partition_by`` only the partitions present in the input are rewritten.  The
-    merged rows are checkpointed to the shared checkpoint folder before the table is
-    overwritten, so the write never reads the files it replaces.
+    With ``partition_by`` only the partitions present in the input are rewritten; the merged rows
+    are checkpointed to the shared checkpoint folder first, so the write never reads the files it
+    replaces.  Without it each load stores a complete new version, and the one before stays
+    readable until the load has ended.
     """
     spark = incoming.sparkSession
     cols = list(dict.fromkeys([*keys, *order, *carry, *partition_by]))
-    current = _read_if_present(spark, table_path)
+    rest = [c for c in cols if c not in keys and c not in order]
+    versions = RunTables(spark, table_path)
+    current = _read_if_present(spark, table_path) if partition_by else versions.latest("rows")
     if current is None:
-        merged = latest_per_key(incoming.select(*cols), keys, order, [c for c in cols if c not in keys and c not in order])
+        merged = latest_per_key(incoming.select(*cols), keys, order, rest)
     else:
         if partition_by:
-            touched = incoming.select(*partition_by).distinct()
-            current = current.join(touched, list(partition_by), "left_semi")
-        merged = upsert_latest(current.select(*cols), incoming.select(*cols), keys, order,
-                               [c for c in cols if c not in keys and c not in order])
-    merged = merged.select(*cols).checkpoint(eager=True)
+            current = current.join(incoming.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        merged = upsert_latest(current.select(*cols), incoming.select(*cols), keys, order, rest)
+    merged = merged.select(*cols)
     if partition_by:
-        replace_partitions(merged, table_path, partition_by)
-    else:
-        write_parquet(merged, table_path)
-    return spark.read.parquet(table_path)
+        replace_partitions(merged.checkpoint(eager=True), table_path, partition_by)
+        return spark.read.parquet(table_path)
+    versions.add({"rows": merged})
+    return versions.latest("rows")
 
 
 def load_employees(incoming: DataFrame, table_path: str) -> DataFrame:
