@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/tallyspark-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def quick_listing(spark: SparkSession):
+    """List folders with a few tasks for each core while the block lasts.
+
+    By default Spark starts one task for each folder it lists, which takes far longer than the
+    listing itself where every delivered file has a folder of its own.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

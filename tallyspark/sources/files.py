@@ -11,7 +11,6 @@ from typing import Iterator
 from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +30,9 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder or file exists, asked through Spark's own file listing."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a folder or file exists.  Asks the file system itself, without listing what a folder holds."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def list_data_files(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
@@ -52,6 +48,22 @@ def list_data_files(spark: SparkSession, root: str, suffix: str = ".csv") -> Dat
             .select("path", "length", "modificationTime"))
 
 
+def path_batches(files: DataFrame, most: int) -> Iterator[list[str]]:
+    """The ``path`` column in lists of about ``most`` paths, for readers that take a list of files.
+
+    Only one list is held at a time, so a backlog of any length passes through the driver in pieces.
+    """
+    files = files.select("path").persist()
+    try:
+        lists = -(-files.count() // most)
+        for i in range(lists):
+            paths = [r.path for r in files.where(F.pmod(F.xxhash64("path"), F.lit(lists)) == i).collect()]
+            if paths:
+                yield paths
+    finally:
+        files.unpersist()
+
+
 def csv_scan(spark: SparkSession, path, schema: T.StructType | str | None = None, header: bool = True,
              keep_corrupt: bool = False, multi_line: bool = False, **options) -> DataFrame:
     """Read CSV with a declared schema (or inference when none is given).
