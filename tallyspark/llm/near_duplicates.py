@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import Workspace
-from .text import LOWER, WHITESPACE, Block, SpanHasher, blocks, mix, word_spans
+from .text import LOWER, WHITESPACE, Block, SpanHasher, blocks, mix, release_memory, word_spans
 
 WORDS = 5
 #: Similarity threshold as a fraction of integers, so that no rounding decides a link.
@@ -171,6 +171,7 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys = band_keys(_registers(batch.column("sketch")))
         node = np.repeat(batch.column("node").to_numpy(), BANDS)
         yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(node)], ["band", "node"])
+    release_memory()
 
 
 def _likely_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +180,7 @@ def _likely_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             keep = may_be_similar(_registers(batch.column("sketch_a")), _registers(batch.column("sketch_b")),
                                   batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
             yield batch.select(["a", "b"]).filter(pa.array(keep))
+    release_memory()
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +198,7 @@ def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for node, members in zip(batch.column("node").to_numpy(), batch.column("members")):
             hashes = np.frombuffer(members.as_buffer(), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
+    release_memory()
 
 
 def _compared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +213,7 @@ def _compared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             linked.append(SIMILAR[1] * len(same) >= SIMILAR[0] * (len(both) - len(same)))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.list_(pa.int64())), pa.array(linked, pa.bool_())],
                                          ["a", "b", "shared", "linked"])
+    release_memory()
 
 
 def _both_sides(pairs: DataFrame, table: DataFrame, columns: dict[str, str]) -> DataFrame:

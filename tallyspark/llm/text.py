@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,9 +41,21 @@ class Block:
         return len(self.offsets) - 1
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps Python workers for later stages, beside an executor's JVM, and both Arrow and the C
+    library hold on to what their largest batch needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of about ``most`` bytes; a longer text is a block of its
-    own.  Null counts as empty."""
+    own.  Null counts as empty.  Memory that the blocks took is released after the last one."""
     if column.null_count:
         column = column.fill_null("")
     if not len(column):
@@ -56,6 +69,7 @@ def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, "right")) - 1)
         yield Block(first, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
+    release_memory()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
