@@ -13,7 +13,7 @@ from tallyspark.plans import covid as C
 from tallyspark.plans import covid_ingest as CI
 from tallyspark.plans import department as DP
 from tallyspark.plans import workforce as W
-from tallyspark.sources.jdbc import jdbc_scan
+from tallyspark.sources.jdbc import _quote, jdbc_scan
 from tallyspark.sources.sql_scripts import run_sql_scripts
 from tallyspark.streaming import covid as CS
 from tallyspark.streaming import messages as M
@@ -288,3 +288,7 @@ def test_landing_backlog_drains_in_small_batches(spark, scratch):
     copied = CI.landing_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state", files_per_batch=1)
     assert copied == 3
     assert sorted(os.listdir(f"{scratch}/bronze/dataset1")) == ["f0.csv", "f1.csv", "f2.csv"]
+
+
+def test_column_names_are_quoted_for_their_database(spark):
+    assert _quote(spark, "jdbc:mysql://host/db", "id") == "`id`" and _quote(spark, "jdbc:postgresql://host/db", "id") == '"id"'
