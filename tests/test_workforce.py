@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans import workforce as W
+from tallyspark.plans.employee_refresh import refresh_employees
+from tallyspark.sources.run_tables import RunTables
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -89,8 +91,14 @@ def test_monthly_leave_plan_has_no_range_join(spark, sf01):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_daily_refresh_runs(spark, sf01):
-    rows = {r.table_name: r.rows for r in W.employee_daily_refresh(spark, sf01).collect()}
-    assert set(rows) == {"department_headcount", "upcoming_leave_alerts", "strikes"}
-    assert rows["strikes"] == W.active_employees(W.latest_timeframes(W.read_table(spark, sf01, "timeframes"))) \
-        .join(W.latest_employees(W.read_table(spark, sf01, "employees")), "emp_id", "left_semi").count()
+def test_daily_refresh_keeps_strikes_between_runs(spark, sf01, scratch):
+    rows = [{r.table_name: r.rows for r in refresh_employees(spark, sf01, f"{scratch}/daily").collect()} for _ in range(2)]
+    assert rows[0] == rows[1] and set(rows[0]) == {"department_headcount", "upcoming_leave_alerts", "leave_quota_alerts", "strikes"}
+    employees = W.latest_employees(W.read_table(spark, sf01, "employees")).select("emp_id")
+    active = W.active_employees(W.latest_timeframes(W.read_table(spark, sf01, "timeframes"))).join(employees, "emp_id", "left_semi")
+    flagged = W.read_table(spark, sf01, "messages").where("flagged").select("emp_id").join(employees, "emp_id", "left_semi")
+    assert rows[0]["strikes"] == active.union(flagged).distinct().count()
+    assert rows[0]["leave_quota_alerts"] == W.leave_quota_alerts(spark, sf01).count()
+    one, other = (sum(r.strike_count for r in spark.read.parquet(f"{scratch}/daily/strikes/data/{entry.folder}/strikes").collect())
+                  for entry in RunTables(spark, f"{scratch}/daily/strikes").log())
+    assert one == other > 0
