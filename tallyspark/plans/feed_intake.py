@@ -41,7 +41,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], max_columns: int = M
 
 def column_name(field: Column) -> Column:
     """A header field as it is compared: without a byte-order mark and outer spaces, in lower case."""
-    return F.lower(F.regexp_replace(field, r"^[\s﻿]+|\s+$", ""))
+    return F.lower(F.regexp_replace(field, r"^[\s\ufeff]+|\s+$", ""))
 
 
 def with_header(records: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ def test_values_follow_their_header_and_bad_files_wait(spark, scratch):
     """The files, broken ones included, are made up for the test."""
     folder = f"{scratch}/in"
     write(f"{folder}/a 1.csv", 'Date,State,TotalSamples,Negative,Positive\n2020-05-01,"Goa, ""North""\nand South",10,-,1\n2020-05-01,B,,NA,\n')
-    write(f"{folder}/b[2].csv", "﻿positive, totalsamples ,remarks,STATE,date,state\n2,20,x,C,2020-05-02,second\n2,20,x,C,2020-05-02,second\n")
+    write(f"{folder}/b[2].csv", "\ufeffpositive, totalsamples ,remarks,STATE,date,state\n2,20,x,C,2020-05-02,second\n2,20,x,C,2020-05-02,second\n")
     write(f"{folder}/c.csv", "Date,State,Negative,Positive\n2020-05-01,D,1,1\n")
     write(f"{folder}/d.csv", "\x00\x01 no table at all")
     write(f"{folder}/e.csv", "Date,State,TotalSamples,Negative,Positive\n")
