@@ -17,11 +17,15 @@ from tallyspark.operators.versions import latest_per_key
 from tallyspark.sources.tables import read_table
 
 
+def named_regions(reports: DataFrame) -> DataFrame:
+    """Reports with a date and a state, and the state's ``region`` in one spelling."""
+    return (reports.where(F.col("Date").isNotNull() & F.col("State").isNotNull())
+            .withColumn("region", normalized_label("State")))
+
+
 def latest_by_region(reports: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The latest report per date and region; a tie goes to the greatest ``measures`` in turn, nulls lowest."""
-    named = (reports.where(F.col("Date").isNotNull() & F.col("State").isNotNull())
-             .withColumn("region", normalized_label("State")))
-    return latest_per_key(named, ["Date", "region"], ["arrived_at", *measures])
+    return latest_per_key(named_regions(reports), ["Date", "region"], ["arrived_at", *measures])
 
 
 def seven_day_positivity(testing: DataFrame, days: int = 7) -> DataFrame:
