@@ -29,9 +29,10 @@ def monthly_attendance(leaves_latest: DataFrame, quotas_latest: DataFrame, perio
                        years: Sequence[int] = PAYROLL_YEARS) -> DataFrame:
     """Working days, leave days and remaining quota per employee and month.
 
-    An employee's periods follow each other without a gap, so they are employed from the first start on.  Employees meet the calendar month by month, never day by day: a month's working days
-    travel as one array of at most 23 dates, and so do an employee's leave days of that month.  Leave
-    before the first period, on weekends or on holidays counts nowhere.
+    An employee's periods follow each other without a gap, so they are employed from the first start
+    on.  Employees meet the calendar month by month, never day by day: a month's working days travel as
+    one array of at most 23 dates, and so do an employee's leave days of that month.  Leave before the
+    first period, on weekends or on holidays counts nowhere.
     """
     first, last = f"{min(years)}-01-01", f"{max(years)}-12-31"
     calendar = (working_days(periods.sparkSession, first, last, holidays_latest).where(F.year("day").isin(*years))
