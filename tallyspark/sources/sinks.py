@@ -61,7 +61,8 @@ def merge_into_partitions(updates: DataFrame, table_path: str, keys: Sequence[st
         merged = kept.unionByName(updates)
     except AnalysisException:
         merged = updates
-    replace_partitions(merged.checkpoint(eager=True), table_path, partition_by)
+    # Rebalancing writes few files for each small partition and splits a very large one.
+    replace_partitions(merged.hint("rebalance", *partition_by).checkpoint(eager=True), table_path, partition_by)
     updates.unpersist()
 
 

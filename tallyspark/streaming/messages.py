@@ -3,10 +3,9 @@
 * :func:`strike_counts` tallies flagged messages per known employee.  Redelivered copies
   are dropped by message id; that de-duplication state only holds flagged messages of
   known employees, which are exactly the strikes being counted.
-* :func:`flagged_windows` counts flagged messages per event-time hour.  A message is
-  accepted when it is received at most two hours after it was sent; the watermark on the
-  send time uses the same two hours, so window and de-duplication state are dropped once
-  no acceptable message can still reach them.
+* :func:`flagged_windows_stream` counts flagged messages per event-time hour.  A message is
+  accepted when it is received at most two hours after it was sent.  The ids counted are a
+  stored table by day of sending, so the stream itself holds no state that grows or expires.
 * :func:`leave_status_merge` applies leave versions arriving in any order to the leave
   table; a higher ``seq`` (then a greater status) replaces the stored row.
 
@@ -20,12 +19,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.scalar import utc_date
 from tallyspark.operators.versions import latest_per_key, upsert_latest
-from tallyspark.sources.files import KEEP_OLD_FILES
+from tallyspark.session import quick_listing
+from tallyspark.sources.files import KEEP_OLD_FILES, path_exists
 from tallyspark.sources.sinks import merge_into_partitions, replace_partitions, write_parquet
 from tallyspark.sources.tables import LEAVE_SCHEMA, MESSAGE_SCHEMA
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None, fmt: str = "parquet") -> DataFrame:
@@ -66,41 +67,51 @@ def merge_strike_counts(seed: DataFrame, counts: DataFrame) -> DataFrame:
             .select("emp_id", F.coalesce("_count", F.lit(0)).cast("bigint").alias("strike_count")))
 
 
-def flagged_windows(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Hourly counts of distinct accepted flagged messages, keyed by window start.
+def flagged_in_time(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Flagged messages received at most ``lateness`` after they were sent, with their hour and UTC day.
 
-    Progress follows the earlier of send and arrival time, so a message with a send time in the
-    future does not make later ones look late.
+    Each row is judged by its own two times, so a message dated ahead neither ends the hours before it
+    nor makes others late.
     """
-    accepted = messages.where(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))
-    flagged = accepted.where(F.col("flagged") == F.lit(True)).withColumn("progress", F.least("ts", "received_at"))
-    deduped = flagged.withWatermark("progress", lateness).dropDuplicatesWithinWatermark(["message_id"])
-    return (deduped.groupBy(F.window("ts", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("flagged_count"))
-            .select(F.col("w.start").alias("window_start"), "flagged_count"))
+    hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return (messages.where((F.col("flagged") == F.lit(True)) & F.col("message_id").isNotNull()
+                           & (F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}")))
+            .select("message_id", hour.alias("window_start"), utc_date("ts").alias("day")))
 
 
-def flagged_windows_stream(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> None:
-    """Maintain the hourly table: each batch replaces the hours whose counts changed.
+def count_flagged(batch: DataFrame, root: str) -> None:
+    """Add one batch to the counted ids under ``root`` and recount the hours of the days it touches.
 
-    The table is partitioned by UTC month of the window, so a batch rewrites only the one
-    or two months it touched, and the layout does not depend on the session time zone.
+    An id stays stored with its hour, so a copy counts once however late it is delivered again.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        day = F.date_from_unix_date(F.floor(F.unix_micros("window_start") / F.lit(MICROS_PER_DAY)).cast("int"))
-        rows = batch.withColumn("month", F.date_format(day, "yyyy-MM"))
-        merge_into_partitions(rows, result_path, ["window_start"], ["month"])
+    rows = flagged_in_time(batch).distinct().persist()
+    if not rows.isEmpty():
+        with quick_listing(batch.sparkSession):
+            merge_into_partitions(rows, f"{root}/ids", ["message_id", "window_start"], ["day"])
+            ids = batch.sparkSession.read.schema(rows.schema).parquet(f"{root}/ids")
+            counts = (ids.join(rows.select("day").distinct(), "day", "left_semi")
+                      .groupBy("day", "window_start").agg(F.count(F.lit(1)).alias("flagged_count")))
+            replace_partitions(counts.hint("rebalance", "day"), f"{root}/windows", ["day"])
+    rows.unpersist()
+
+
+def flagged_windows_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                           files_per_batch: int | None = None) -> None:
+    """Maintain the hourly table: each batch replaces the days whose messages it brings.
 
-    query = (flagged_windows(_message_stream(spark, source_dir, files_per_batch))
-             .writeStream.outputMode("update").foreachBatch(write)
+    Hours that no message can reach any more are never read again.
+    """
+    query = (_message_stream(spark, source_dir, files_per_batch)
+             .writeStream.foreachBatch(lambda batch, batch_id: count_flagged(batch, root))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_flagged_windows(spark: SparkSession, result_path: str) -> DataFrame:
-    """The maintained hourly table as (window_start, flagged_count)."""
-    return spark.read.parquet(result_path).select("window_start", "flagged_count")
+def read_flagged_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The maintained hourly table as (window_start, flagged_count); empty before the first flagged message."""
+    if not path_exists(spark, f"{root}/windows"):
+        return spark.createDataFrame([], "window_start timestamp, flagged_count long")
+    return spark.read.parquet(f"{root}/windows").select("window_start", "flagged_count")
 
 
 def leave_status_merge(batch: DataFrame, table_path: str) -> None:

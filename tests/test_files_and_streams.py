@@ -146,6 +146,24 @@ def _messages(spark, rows):
         "message_id long, ts timestamp, emp_id long, flagged boolean, received_at timestamp")
 
 
+def test_copies_of_messages_dated_ahead_count_once(spark, scratch):
+    """Made-up events: a message dated ten days ahead comes again after three days, and others are sent in between."""
+    ahead = "2024-01-11 08:20:00"
+    parts = [[(1, ahead, 7, True, "2024-01-01 08:20:00"), (2, "2024-01-01 08:30:00", 7, True, "2024-01-01 08:30:00")],
+             [(3, "2024-01-03 08:00:00", 7, True, "2024-01-03 10:00:00"), (4, "2024-01-03 08:00:00", 7, True, "2024-01-03 10:00:01")],
+             [(1, ahead, 7, True, "2024-01-04 08:20:00"), (2, "2024-01-01 08:30:00", 7, True, "2024-01-01 10:30:00")],
+             [(1, ahead, 7, True, "2024-01-11 10:20:00"), (5, ahead, 7, True, "2024-01-11 10:20:01"), (6, ahead, 7, None, ahead)]]
+    want = [("2024-01-01 08:00:00", 1), ("2024-01-03 08:00:00", 1), ("2024-01-11 08:00:00", 1)]
+    for name, groups in {"each": parts, "once": [sum(parts, [])]}.items():
+        root = f"{scratch}/{name}"
+        assert M.read_flagged_windows(spark, f"{root}/table").count() == 0
+        for part in groups:
+            _messages(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/in")
+            M.flagged_windows_stream(spark, f"{root}/in", f"{root}/table", f"{root}/state")
+        M.count_flagged(_messages(spark, groups[0]), f"{root}/table")
+        assert sorted((str(r.window_start), r.flagged_count) for r in M.read_flagged_windows(spark, f"{root}/table").collect()) == want
+
+
 def test_strike_and_window_streams(spark, scratch):
     # Made-up message events: a redelivered copy, a message received too late, an unknown
     # employee, a null flag and an unflagged message.
