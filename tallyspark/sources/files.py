@@ -91,8 +91,14 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def arrow_uri(uri: str) -> str:
+    """A path as pyarrow expects it: Hadoop's names for the S3 scheme become ``s3``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _filesystem(uri: str):
     import pyarrow.fs as pafs
+    uri = arrow_uri(uri)
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), parsed.path

@@ -13,6 +13,7 @@ from tallyspark.plans import covid as C
 from tallyspark.plans import covid_ingest as CI
 from tallyspark.plans import department as DP
 from tallyspark.plans import workforce as W
+from tallyspark.sources.files import arrow_uri
 from tallyspark.sources.jdbc import _quote, jdbc_scan
 from tallyspark.sources.sql_scripts import run_sql_scripts
 from tallyspark.streaming import covid as CS
@@ -146,6 +147,11 @@ def _messages(spark, rows):
         "message_id long, ts timestamp, emp_id long, flagged boolean, received_at timestamp")
 
 
+def test_object_store_paths_for_pyarrow():
+    for path, want in {"s3a://b/k": "s3://b/k", "s3n://b/k": "s3://b/k", "s3://b/s3a://k": "s3://b/s3a://k", "file:///t/s3a": "file:///t/s3a", "/t": "/t"}.items():
+        assert arrow_uri(path) == want
+
+
 def test_copies_of_messages_dated_ahead_count_once(spark, scratch):
     """Made-up events: a message dated ten days ahead comes again after three days, and others are sent in between."""
     ahead = "2024-01-11 08:20:00"
