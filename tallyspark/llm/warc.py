@@ -3,8 +3,14 @@
 ``register(spark)`` makes the format ``warc`` known to a session.  Archives are compressed record
 by record.  A reader plans one partition per group of files, takes over filters on
 ``record_type`` and ``target_uri``, parses a record's headers first, and skips the payload of
-records that a filter rejects, or of all records when the ``payload`` option is false.  The writer
-stores every payload once: pages whose payload another page keeps become revisit records.
+records that a filter rejects.  Option ``payload`` set to false leaves payloads out of the result;
+option ``measure`` set to true takes lengths and digests from the stored payloads, not from the
+headers.  The writer stores every payload once: pages whose payload another page keeps become revisit
+records.
+
+Any archive whose name holds ``.warc`` and ends in ``.gz`` is read.  The payload of a record without
+an HTTP header, such as extracted text or metadata, is its whole block.  Uncompressed archives are an
+error.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
+from tallyspark.sources.files import arrow_uri
+
 from .storage import Workspace
 
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_length long, payload binary"
@@ -62,6 +70,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, options):
         self.path = options["path"]
         self.with_payload = options.get("payload", "true").lower() == "true"
+        self.measure = options.get("measure", "false").lower() == "true"
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -75,10 +84,13 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[InputPartition]:
-        files, folder = pa.fs.FileSystem.from_uri(self.path)
-        found = files.get_file_info(pa.fs.FileSelector(folder))
+        files, folder = pa.fs.FileSystem.from_uri(arrow_uri(self.path))
+        found = [i for i in files.get_file_info(pa.fs.FileSelector(folder)) if i.is_file and ".warc" in i.base_name]
+        plain = [i.base_name for i in found if not i.base_name.endswith(".gz")]
+        if plain:
+            raise ValueError(f"archives must be compressed record by record: {plain[:3]}")
         groups, size = [[]], 0
-        for info in sorted((i for i in found if i.is_file and i.base_name.endswith(".warc.gz")), key=lambda i: i.base_name):
+        for info in sorted(found, key=lambda i: i.base_name):
             if groups[-1] and size + info.size > PARTITION_BYTES:
                 groups.append([])
                 size = 0
@@ -87,7 +99,7 @@ class WarcReader(DataSourceReader):
         return [Files(group) for group in groups]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        files, folder = pa.fs.FileSystem.from_uri(self.path)
+        files, folder = pa.fs.FileSystem.from_uri(arrow_uri(self.path))
         rows, size = [], 0
         for name in partition.paths:
             with files.open_input_stream(f"{folder}/{name}", compression=None) as stream:
@@ -125,11 +137,21 @@ class WarcReader(DataSourceReader):
         return all(own[column] in values for column, values in self.wanted.items())
 
     def _row(self, headers: dict[str, str], block: bytes) -> tuple:
-        http, _, payload = block.partition(b"\r\n\r\n")
-        length = _headers(http).get("content-length")
-        kept = payload if self.with_payload and headers.get("warc-type") == "response" else None
+        payload, length, digest = block, len(block), headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        if headers.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+            declared = _headers(http).get("content-length")
+            length = int(declared) if declared else None
+        if headers.get("warc-type") == "revisit":
+            payload = None
+        elif self.measure:
+            length, digest = len(payload), sha1_base32(payload)
         return (headers.get("warc-record-id", "").strip("<>"), headers.get("warc-type"), headers.get("warc-target-uri"), headers.get("warc-refers-to", "").strip("<>") or None,
-                headers.get("warc-payload-digest", "").removeprefix("sha1:") or None, int(length) if length else None, kept)
+                digest, length, payload if self.with_payload else None)
+
+
+def sha1_base32(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 def _headers(raw: bytes) -> dict[str, str]:
@@ -154,7 +176,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        files, folder = pa.fs.FileSystem.from_uri(self.path)
+        files, folder = pa.fs.FileSystem.from_uri(arrow_uri(self.path))
         task = TaskContext.get()
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
         files.create_dir(f"{folder}/_temporary", recursive=True)
@@ -167,7 +189,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name if n else None)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        files, folder = pa.fs.FileSystem.from_uri(self.path)
+        files, folder = pa.fs.FileSystem.from_uri(arrow_uri(self.path))
         files.create_dir(folder, recursive=True)
         for message in messages:
             if message and message.path:
@@ -179,12 +201,11 @@ class WarcWriter(DataSourceArrowWriter):
 
 def archived(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One compressed record: a response, or a revisit if another page keeps the same payload."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
     head = [f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{PAGE_ID}{'' if page_id is None else page_id}>", f"WARC-Date: {DATE}",
-            f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+            f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         head.append(f"WARC-Target-URI: {' '.join(url.split())}")
     if revisit:
@@ -217,10 +238,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows.write.format("warc").mode("append").save(path)
 
 
-def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """All records of the archives in a folder, as columns of SCHEMA; revisits have no payload."""
+def read_archives(spark: SparkSession, path: str, payload: bool = True, measure: bool = False) -> DataFrame:
+    """All records of the archives in a folder, as columns of SCHEMA; revisits have no payload.
+
+    With ``measure`` the length and digest of every stored payload are computed from what was read;
+    revisits, which store none, keep those of their headers.
+    """
     register(spark)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").options(payload=str(payload).lower(), measure=str(measure).lower()).load(path)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,5 +256,5 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     def page(column: str) -> F.Column:
         return F.expr(f"try_cast(replace({column}, '{PAGE_ID}', '') as bigint)")
 
-    return read_archives(spark, path, payload=False).select(
+    return read_archives(spark, path, payload=False, measure=True).select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import os
+from collections import defaultdict
 
+import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan
 
-from tallyspark.llm.warc import WarcReader, read_archives, write_archives
+from tallyspark.llm.warc import WarcReader, archived_pages, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, payload string, digest int"
 PAGES = [(1, "http://a.org/x y", "<p>é</p>", "", 0), (2, None, "<p>é</p>", "", 0), (7, "http://a.org", "<p>é</p>", "", 0), (3, "http://b.org", None, "", 0), (4, "http://b.org", "", "", 0),
@@ -45,3 +49,36 @@ def test_small_payloads_and_empty_tables(spark, scratch):
     assert read_archives(spark, f"file://{scratch}/small").where("record_type = 'revisit'").count() == 2
     write_archives(spark.createDataFrame([], SCHEMA), f"file://{scratch}/none")
     assert read_archives(spark, f"file://{scratch}/none").count() == 0
+
+
+def test_other_records_and_false_headers(spark, scratch):
+    """Made-up records: extracted text under another file name, and a response with a wrong digest and length."""
+    def record(kind: str, content: str, block: bytes) -> bytes:
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nWARC-Payload-Digest: sha1:WRONG\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.warc.wet.gz", "wb") as out:
+        out.write(record("conversion", "text/plain", b"one\r\n\r\ntwo") + record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\nbody"))
+    digest = {payload: base64.b32encode(hashlib.sha1(payload).digest()).decode() for payload in (b"one\r\n\r\ntwo", b"body")}
+    for measure, want in {False: ["WRONG", "WRONG", 10, 9], True: [*digest.values(), 10, 4]}.items():
+        text, page = read_archives(spark, f"file://{scratch}/in", measure=measure).orderBy("record_type").collect()
+        assert (bytes(text.payload), bytes(page.payload)) == tuple(digest)
+        assert [text.payload_digest, page.payload_digest, text.payload_length, page.payload_length] == want
+    with open(f"{scratch}/in/b.warc", "wb") as out:
+        out.write(b"WARC/1.1")
+    with pytest.raises(Exception, match="compressed record by record"):
+        read_archives(spark, f"file://{scratch}/in").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pages_of_whole_tables(spark, data_root, folder):
+    pages, ids = spark.read.parquet(f"{data_root}/{folder}/pages.parquet").select("page_id", "html").collect(), defaultdict(list)
+    for page_id, html in pages:
+        ids[html or ""].append(page_id)
+    want = []
+    for html, same in ids.items():
+        payload = html.encode()
+        measured = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want += [(i, *measured, *(("response", None) if i == max(same) else ("revisit", max(same)))) for i in same]
+    assert sorted(map(tuple, archived_pages(spark, f"{data_root}/{folder}").collect())) == sorted(want)
