@@ -13,6 +13,7 @@ from tallyspark.plans import covid as C
 from tallyspark.plans import covid_ingest as CI
 from tallyspark.plans import department as DP
 from tallyspark.plans import workforce as W
+from tallyspark.session import session_settings
 from tallyspark.sources.files import arrow_uri
 from tallyspark.sources.jdbc import _quote, jdbc_scan
 from tallyspark.sources.sql_scripts import run_sql_scripts
@@ -316,3 +317,14 @@ def test_landing_backlog_drains_in_small_batches(spark, scratch):
 
 def test_column_names_are_quoted_for_their_database(spark):
     assert _quote(spark, "jdbc:mysql://host/db", "id") == "`id`" and _quote(spark, "jdbc:postgresql://host/db", "id") == '"id"'
+
+
+def test_leader_stream_does_not_shuffle_into_the_partitions_of_whole_tables(spark, scratch, monkeypatch):
+    most = max(8, 2 * spark.sparkContext.defaultParallelism)
+    used = []
+    monkeypatch.setattr(CS, "merge_leaders", lambda batch, *_: used.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    _write(f"{scratch}/testing/f.csv", TESTING_HEADER + "2020-04-01,A,100,90,10\n")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(most + 30)}):
+        CS.top_positivity_stream(spark, f"{scratch}/testing", f"{scratch}/leaders", f"{scratch}/state")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 30)
+    assert used == [most]
