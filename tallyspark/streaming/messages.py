@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.scalar import utc_date
 from tallyspark.operators.versions import latest_per_key, upsert_latest
-from tallyspark.session import quick_listing
+from tallyspark.session import few_partitions, quick_listing
 from tallyspark.sources.files import KEEP_OLD_FILES, path_exists
 from tallyspark.sources.sinks import merge_into_partitions, replace_partitions, write_parquet
 from tallyspark.sources.tables import LEAVE_SCHEMA, MESSAGE_SCHEMA
@@ -54,10 +54,11 @@ def strike_stream(spark: SparkSession, source_dir: str, employees: DataFrame, re
     def write(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, result_path)
 
-    query = (strike_counts(_message_stream(spark, source_dir, files_per_batch), employees)
-             .writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    counting = (strike_counts(_message_stream(spark, source_dir, files_per_batch), employees)
+                .writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with few_partitions(spark):
+        counting.start().awaitTermination()
 
 
 def merge_strike_counts(seed: DataFrame, counts: DataFrame) -> DataFrame:

@@ -328,3 +328,13 @@ def test_leader_stream_does_not_shuffle_into_the_partitions_of_whole_tables(spar
         CS.top_positivity_stream(spark, f"{scratch}/testing", f"{scratch}/leaders", f"{scratch}/state")
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 30)
     assert used == [most]
+
+
+def test_strike_state_has_few_partitions(spark, scratch):
+    most = max(8, 2 * spark.sparkContext.defaultParallelism)
+    # A made-up message.
+    _messages(spark, [(1, "2024-01-01 10:05:00", 7, True, "2024-01-01 10:05:01")]).coalesce(1).write.parquet(f"{scratch}/messages")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(most + 30)}):
+        M.strike_stream(spark, f"{scratch}/messages", spark.createDataFrame([(7,)], "emp_id long"), f"{scratch}/strikes", f"{scratch}/state")
+    assert len([name for name in os.listdir(f"{scratch}/state/state/0") if name.isdigit()]) == most
+    assert _rows(spark.read.parquet(f"{scratch}/strikes")) == [(7, 1)]
