@@ -338,3 +338,16 @@ def test_strike_state_has_few_partitions(spark, scratch):
         M.strike_stream(spark, f"{scratch}/messages", spark.createDataFrame([(7,)], "emp_id long"), f"{scratch}/strikes", f"{scratch}/state")
     assert len([name for name in os.listdir(f"{scratch}/state/state/0") if name.isdigit()]) == most
     assert _rows(spark.read.parquet(f"{scratch}/strikes")) == [(7, 1)]
+
+
+def test_landed_files_are_not_listed_by_a_task_each(spark, scratch, monkeypatch):
+    thresholds = []
+
+    def copy(batch, root, real=CI.copy_contents):
+        thresholds.append(int(batch.sparkSession.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")))
+        return real(batch, root)
+
+    monkeypatch.setattr(CI, "copy_contents", copy)
+    _write(f"{scratch}/landing/dataset2/f.csv", TESTING_HEADER)
+    assert CI.landing_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state") == 1
+    assert thresholds == [256]
