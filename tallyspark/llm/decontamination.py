@@ -26,7 +26,8 @@ PHRASE_WORDS = 13
 CONTAMINATED = (1, 20)
 #: Benchmark text sent to the executors at once; larger benchmarks are searched part by part.
 PART_BYTES = 8 << 20
-SHARD_BYTES = 2 << 20
+#: Text searched at once; a search takes about thirty times as much memory.
+SHARD_BYTES = 512 << 10
 
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[48:58] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True

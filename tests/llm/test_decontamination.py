@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import decontamination
@@ -68,3 +71,18 @@ def test_empty_tables(spark):
     nothing, one = spark.createDataFrame([], BENCHMARK), spark.createDataFrame([(1, "a b", "", 0)] * 2, DOCUMENTS)
     assert [(r.n_words, r.n_hit) for r in benchmark_overlap(one, nothing).collect()] == [(2, 0), (2, 0)]
     assert benchmark_overlap(one.limit(0), spark.createDataFrame([(1, "a b", 0)], BENCHMARK)).count() == 0
+
+
+def test_search_memory_does_not_grow_with_a_batch():
+    # Made-up words: four times as many bytes as one search takes at once.
+    draw = random.Random(1)
+    vocabulary = [f"word{i}" for i in range(2000)]
+    phrases = decontamination.Phrases([(str(i), " ".join(draw.choices(vocabulary, k=40))) for i in range(100)])
+    texts = [" ".join(draw.choices(vocabulary, k=1000)) for _ in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * 600), pa.array(range(600)), pa.array(texts)], ["row", "doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in decontamination._searcher(SimpleNamespace(value=phrases))([batch])) == 600
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
