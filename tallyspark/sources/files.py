@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from typing import Iterator
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,24 @@ def list_data_files(spark: SparkSession, root: str, suffix: str = ".csv") -> Dat
             .select("path", "length", "modificationTime"))
 
 
+def list_partitions(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """Folders ``<column>=<value>`` right under ``root``: their value and ``path``.
+
+    A task lists them and their files are not looked at, so what the driver gets does not grow with
+    the number of folders.
+    """
+    def folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+        for _ in batches:
+            fs, base = _filesystem(root)
+            names = [entry.base_name for entry in fs.get_file_info(pafs.FileSelector(base))
+                     if entry.type == pafs.FileType.Directory and entry.base_name.startswith(f"{column}=")]
+            yield pd.DataFrame({column: [unquote(name[len(column) + 1:]) for name in names],
+                                "path": [f"{root.rstrip('/')}/{name}" for name in names]}, dtype="str")
+
+    return spark.range(0, 1, 1, 1).mapInPandas(folders, f"{column} string, path string")
+
+
 def path_batches(files: DataFrame, most: int) -> Iterator[list[str]]:
     """The ``path`` column in lists of about ``most`` paths, for readers that take a list of files.
 

@@ -66,3 +66,17 @@ def test_runs_append_without_touching_earlier_files(spark, scratch):
                          ("2020-06-01", "dataset1", 0, 0, 0), ("2020-06-01", "dataset2", 1, 4, 9)]
         assert spark.table("testing_growing").count() == 9
     assert first == {path: os.stat(path).st_mtime_ns for path in first}
+
+
+def test_file_cleaned_again_is_published_once(spark, scratch):
+    """Cleaning a file again gives its folder a new part file; names may hold characters that paths escape."""
+    folder = f"{scratch}/silver/dataset2/file_name=a%3A[1] b.csv"
+    text = "Date,State,TotalSamples,Negative,Positive\n2020-05-01,A,10,-,1\n"
+    tables = {"dataset2": "testing_cleaned_again"}
+    write(f"{folder}/part-0.csv", text)
+    P.publish_run(spark, f"{scratch}/silver", f"{scratch}/published", dt.date(2020, 5, 1), tables)
+    os.replace(f"{folder}/part-0.csv", f"{folder}/part-1.csv")
+    write(f"{scratch}/silver/dataset2/file_name=c.csv/part-0.csv", text)
+    P.publish_run(spark, f"{scratch}/silver", f"{scratch}/published", dt.date(2020, 6, 1), tables)
+    assert sorted((r.file_name, str(r.run_month)) for r in spark.table("testing_cleaned_again").collect()) == [
+        ("a:[1] b.csv", "2020-05-01"), ("c.csv", "2020-06-01")]
