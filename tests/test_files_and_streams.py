@@ -89,6 +89,27 @@ def test_bronze_to_silver_is_incremental(spark, scratch):
     assert rows == {("a.csv", "A "): (100, "", 0), ("a.csv", "B"): (0, "NA", 3), ("c.csv", "A"): (50, "45", 5)}
 
 
+def test_cleaning_starts_no_process_for_each_file(spark, scratch):
+    """Hadoop's local writer starts a process to set the rights of every file; its checksum files show that it ran."""
+    for i in range(3):
+        _write(f"{scratch}/bronze/dataset2/{i}.csv", TESTING_HEADER + '2020-04-01,"A, ""b"" é",1,"",\n')
+    assert CI.bronze_to_silver(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/manifest") == 3
+    written = [name for _, _, names in os.walk(f"{scratch}/silver") for name in names]
+    assert len(written) == 3 and not [name for name in written if name.endswith(".crc")]
+    assert [(r.State, r.Negative, r.Positive) for r in CI.silver_rows(spark, f"{scratch}/silver").collect()] == [('A, "b" é', "", 0)] * 3
+
+
+def test_cleaning_replaces_output_that_was_not_recorded(spark, scratch):
+    bronze, silver = f"{scratch}/bronze", f"{scratch}/silver"
+    odd = "a b+%'=[1]{2}^~#é.csv"
+    for name in (odd, "2020/same.csv", "2021/same.csv"):
+        _write(f"{bronze}/dataset2/{name}", TESTING_HEADER + "2020-04-01,A,1,1,1\n2020-04-01,A,1,1,1\n")
+    for run in range(3):  # a new manifest each time, as if the run before had stopped before recording
+        assert CI.bronze_to_silver(spark, bronze, silver, f"{scratch}/manifest{run}") == 3
+        counts = {r.file_name: r["count"] for r in CI.silver_rows(spark, silver).groupBy("file_name").count().collect()}
+        assert counts == {odd: 2, "same.csv": 4}
+
+
 def test_silver_stream_matches_batch_cleaner_across_restarts(spark, scratch):
     bronze, sink, state = f"{scratch}/bronze", f"{scratch}/sink", f"{scratch}/state"
     _write(f"{bronze}/dataset2/a.csv", TESTING_HEADER + "2020-04-01,A,100,90,\n")
